@@ -17,7 +17,9 @@ from cardlake import session
 from cardlake.operators import cards as C
 from cardlake.operators import prices as P
 from cardlake.operators import quality as Q
+from cardlake.operators import ticks as K
 from cardlake.plans import analyses as A
+from cardlake.plans import feed as FP
 from cardlake.plans import warehouse as W
 from cardlake.sources import sinks
 from cardlake.sources import tables as S
@@ -57,7 +59,21 @@ class Inputs:
         return P.daily_store_prices(self.docs)
 
     def warehouse(self) -> W.Warehouse:
-        return W.warehouse_frames(self.printings(), self.prices())
+        """The four tables, derived from checkpointed daily prices and kept cards.
+
+        Both intermediate results are written once to the shared checkpoint
+        folder, so the tables (and any join among them) reuse them instead
+        of re-parsing every payload per table; the kept cards stay hash
+        partitioned by ``card_id``, so joins on it need no new shuffle.
+        """
+        prices = self.staged_prices()
+        kept = W.kept_cards(self.printings(), prices).checkpoint()
+        return W.Warehouse(W.card_table(kept), W.card_types_table(kept), W.card_mana_table(kept),
+                           W.card_price_table(prices, kept))
+
+    def staged_prices(self) -> DataFrame:
+        """Daily store prices parsed once and checkpointed."""
+        return self.prices().checkpoint()
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str, **options) -> DataFrame:
@@ -156,10 +172,18 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, all-or-nothing refresh; the run id is derived from the input folder."""
+    """Validated, all-or-nothing refresh; the run id is derived from the input folder.
+
+    Returns the report row either way.  When the new tables break a rule
+    the library call raises after reporting and nothing is published; the
+    report row (with its ``violations`` count) is what this query returns.
+    """
     inputs = Inputs(spark, data_dir)
     run_id = hashlib.sha1(data_dir.encode()).hexdigest()[:16]
-    return W.refresh_warehouse(spark, inputs.sets, inputs.docs, session.warehouse_root(spark, "refresh"), run_id)
+    try:
+        return W.refresh_warehouse(spark, inputs.sets, inputs.docs, session.warehouse_root(spark, "refresh"), run_id)
+    except W.ValidationFailed as failed:
+        return W.counts_frame(spark, failed.report)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,3 +275,133 @@ def peak_volatility_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.volatility_outliers(Inputs(spark, data_dir).warehouse())
+
+
+# -- quote feed (batch) ---------------------------------------------------------------
+
+def _feed(spark: SparkSession, data_dir: str) -> FP.Feed:
+    """The quote feed of ``data_dir`` checked against its card document."""
+    inputs = Inputs(spark, data_dir)
+    return FP.Feed(inputs.ticks, inputs.printings())
+
+
+def validate_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes bad ticks to their quarantine table and returns it; valid ticks feed the reports."""
+    return _write_and_read(spark, K.bad_ticks(_feed(spark, data_dir).validated()), "tick_quarantine")
+
+
+def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.daily_ohlc(_feed(spark, data_dir).valid())
+
+
+def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.late_tick_report(_feed(spark, data_dir).deduped())
+
+
+def price_change_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.price_change_alerts(_feed(spark, data_dir).close())
+
+
+def quote_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.quote_gaps(_feed(spark, data_dir).close())
+
+
+def stale_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.stale_quotes(_feed(spark, data_dir).close())
+
+
+def cross_store_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.cross_store_spread(_feed(spark, data_dir).close_detail())
+
+
+def buylist_retail_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.buylist_retail_ratio(_feed(spark, data_dir).close())
+
+
+def foil_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.foil_premium(_feed(spark, data_dir).close())
+
+
+def top_ticked_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.top_ticked_cards(_feed(spark, data_dir).deduped())
+
+
+def approx_distinct_cards_per_store_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_distinct_cards_per_store_day(Inputs(spark, data_dir).ticks)
+
+
+def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.approx_price_quantiles(_feed(spark, data_dir).valid())
+
+
+def rolling_7day_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.rolling_mean(_feed(spark, data_dir).card_prices())
+
+
+def card_price_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the feed-derived price table by date, then deletes the expired date partitions."""
+    from cardlake.streaming import retention
+    path = f"{session.warehouse_root(spark, 'feed_card_price')}/card_price"
+    retention.write_and_expire(spark, _feed(spark, data_dir).card_prices(), path)
+    return spark.read.parquet(path).select("card_id", "date", "price", "is_foil_price")
+
+
+def price_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    doc = Inputs(spark, data_dir).warehouse().card_price
+    return K.reconcile_prices(doc, _feed(spark, data_dir).card_prices())
+
+
+# -- quote feed and card sets (streaming) ---------------------------------------------
+
+def _stream_tables(spark: SparkSession, name: str):
+    from cardlake.streaming.feed import FeedTables
+    return FeedTables(session.work_dir(spark, name))
+
+
+def dedup_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.streaming import feed as SF
+    tables = _stream_tables(spark, "dedup_price_ticks")
+    SF.dedup(spark, Inputs(spark, data_dir).ticks_path, tables)
+    return spark.read.parquet(tables.table("ticks_dedup"))
+
+
+def _closes_stream(spark: SparkSession, data_dir: str, name: str, derive_prices: bool):
+    from cardlake.streaming import feed as SF
+    inputs = Inputs(spark, data_dir)
+    tables = _stream_tables(spark, name)
+    SF.dedup(spark, inputs.ticks_path, tables)
+    SF.closes(spark, tables, inputs.printings(), derive_prices=derive_prices)
+    return tables
+
+
+def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.streaming import feed as SF
+    tables = _closes_stream(spark, data_dir, "stream_daily_close", derive_prices=False)
+    return SF.current_closes(spark, tables).select(*K.SERIES_KEYS, "close", "quotes", "last_quoted_at")
+
+
+def stream_card_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.streaming import feed as SF
+    tables = _closes_stream(spark, data_dir, "stream_card_price_upsert", derive_prices=True)
+    return SF.current_card_prices(spark, tables)
+
+
+def stream_weekly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.streaming import feed as SF
+    tables = _closes_stream(spark, data_dir, "stream_weekly_volatility", derive_prices=True)
+    return SF.current_weekly(spark, tables)
+
+
+def stream_tick_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.streaming import feed as SF
+    tables = _stream_tables(spark, "stream_tick_counts_hourly")
+    SF.dedup(spark, Inputs(spark, data_dir).ticks_path, tables)
+    SF.hourly(spark, tables)
+    return SF.hourly_report(spark, tables)
+
+
+def stream_card_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.streaming import cards as SC
+    tables = _stream_tables(spark, "stream_card_upsert")
+    SC.card_upsert(spark, Inputs(spark, data_dir).sets_path, tables)
+    return SC.current_first_printings(spark, tables)
