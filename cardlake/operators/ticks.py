@@ -169,8 +169,12 @@ def top_ticked_cards(ticks: DataFrame, k: int = 100) -> DataFrame:
                       "card_id", "ticks")
 
 
-def approx_distinct_cards_per_store_day(ticks: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct cards per store and quote day (map-side sketches, no id shuffle)."""
+def approx_distinct_cards_per_store_day(ticks: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog estimate of distinct cards per store and quote day (map-side sketches, no id shuffle).
+
+    ``rsd=0.005`` gives 2^16 registers per group (48 KB): linear counting is
+    then near exact for small groups, and large groups stay well within 5%.
+    """
     return ticks.groupBy(X.store_key("store").alias("store_key"), X.utc_day("quoted_at").alias("day")).agg(
         F.approx_count_distinct("card_id", rsd).alias("approx_cards"))
 
