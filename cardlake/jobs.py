@@ -405,3 +405,25 @@ def stream_card_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = _stream_tables(spark, "stream_card_upsert")
     SC.card_upsert(spark, Inputs(spark, data_dir).sets_path, tables)
     return SC.current_first_printings(spark, tables)
+
+
+# -- learned checks ---------------------------------------------------------------------
+
+def predict_power_from_pips(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.plans import models
+    wh = Inputs(spark, data_dir).warehouse()
+    return models.predict_power_from_pips(A.power_creep(A.card_catalog(wh)), wh.card_mana)
+
+
+def predict_power_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.plans import models
+    wh = Inputs(spark, data_dir).warehouse()
+    catalog = A.card_catalog(wh)
+    return models.predict_power_from_text(A.power_creep(catalog), A.card_keyword_points(catalog))
+
+
+def predict_price_from_reprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    from cardlake.plans import models
+    inputs = Inputs(spark, data_dir)
+    wh = inputs.warehouse()
+    return models.predict_price_from_reprints(A.price_by_characteristic(wh), C.reprint_counts(inputs.printings()))
