@@ -67,13 +67,13 @@ class Inputs:
         partitioned by ``card_id``, so joins on it need no new shuffle.
         """
         prices = self.staged_prices()
-        kept = W.kept_cards(self.printings(), prices).checkpoint()
+        kept = session.cut_lineage(W.kept_cards(self.printings(), prices))
         return W.Warehouse(W.card_table(kept), W.card_types_table(kept), W.card_mana_table(kept),
                            W.card_price_table(prices, kept))
 
     def staged_prices(self) -> DataFrame:
         """Daily store prices parsed once and checkpointed."""
-        return self.prices().checkpoint()
+        return session.cut_lineage(self.prices())
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str, **options) -> DataFrame:
@@ -188,8 +188,8 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
-    prices = inputs.prices()
-    kept = W.kept_cards(inputs.printings(), prices)
+    prices = inputs.staged_prices()
+    kept = session.cut_lineage(W.kept_cards(inputs.printings(), prices))
     shared = prices.join(kept.select("card_id"), "card_id", "left_semi")
     return Q.constraint_violations(W.card_table(kept), W.card_types_table(kept), W.card_mana_table(kept),
                                    W.card_price_table(prices, kept), shared)

@@ -15,6 +15,8 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardlake.session import cut_lineage
+
 FOLDS = 5
 
 
@@ -44,7 +46,8 @@ def cross_fitted(df: DataFrame, id_col: str, features: Sequence[str], label: str
     target = F.log1p(F.col(label).cast("double")) if log_target else F.col(label).cast("double")
     data = assembler.transform(df.select(id_col, F.col(label).cast("double").alias(label), target.alias("_y"),
                                          *[F.col(c).cast("double").alias(c) for c in features])
-                               ).withColumn("_fold", fold_of(id_col, folds)).checkpoint()
+                               ).withColumn("_fold", fold_of(id_col, folds))
+    data = cut_lineage(data)
     parts = []
     for k in range(folds):
         train = data.where(F.col("_fold") != k)
@@ -71,7 +74,8 @@ def cross_fitted_group_median(df: DataFrame, id_col: str, keys: Sequence[str], l
     is produced.
     """
     data = df.select(id_col, *keys, F.col(label).cast("double").alias(label)).withColumn(
-        "_fold", fold_of(id_col, folds)).checkpoint()
+        "_fold", fold_of(id_col, folds))
+    data = cut_lineage(data)
     parts = []
     for k in range(folds):
         train = data.where(F.col("_fold") != k)

@@ -169,14 +169,17 @@ def top_ticked_cards(ticks: DataFrame, k: int = 100) -> DataFrame:
                       "card_id", "ticks")
 
 
-def approx_distinct_cards_per_store_day(ticks: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of distinct cards per store and quote day (map-side sketches, no id shuffle).
+def approx_distinct_cards_per_store_day(ticks: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct cards per store and quote day, estimated with mergeable HLL sketches.
 
-    ``rsd=0.005`` gives 2^16 registers per group (48 KB): linear counting is
-    then near exact for small groups, and large groups stay well within 5%.
+    Each task builds one sketch per group and only sketches are shuffled.
+    Small groups stay in the sketch's exact list mode, so low counts come out
+    exact; ``lg_config_k=14`` gives about 0.8% relative standard error for
+    large ones, with sketches of at most a few KB per group.
     """
-    return ticks.groupBy(X.store_key("store").alias("store_key"), X.utc_day("quoted_at").alias("day")).agg(
-        F.approx_count_distinct("card_id", rsd).alias("approx_cards"))
+    sketch = F.hll_sketch_agg(F.col("card_id"), lg_config_k)
+    grouped = ticks.groupBy(X.store_key("store").alias("store_key"), X.utc_day("quoted_at").alias("day"))
+    return grouped.agg(F.hll_sketch_estimate(sketch).alias("approx_cards"))
 
 
 def approx_price_quantiles(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:

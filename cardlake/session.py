@@ -82,3 +82,20 @@ def warehouse_root(spark: SparkSession, name: str = "warehouse") -> str:
     if configured:
         return configured.rstrip("/")
     return work_dir(spark, name)
+
+
+def cut_lineage(df):
+    """Materialize ``df`` once into the shared checkpoint folder and return the checkpointed frame.
+
+    The frame is persisted while the checkpoint is written, so its plan runs
+    once rather than once for the job and again for the checkpoint file; the
+    checkpointed frame keeps the plan's partitioning, so later joins on the
+    same key need no new shuffle.  Executors lost later re-read the files.
+    """
+    from pyspark import StorageLevel
+
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
