@@ -47,26 +47,35 @@ def jdbc_options(url: str | None, user: str | None, password: str | None, **extr
     return {"url": url, "user": user, "password": password, **extra}
 
 
-def append_table(df: DataFrame, table: str, target: str | Mapping[str, str]) -> None:
-    """Append a warehouse table to a Parquet folder (``target`` is a path) or a JDBC database."""
+def _jdbc_writer(df: DataFrame, table: str, target: Mapping[str, str], declare_types: bool):
+    writer = df.write.format("jdbc").options(**target).option("dbtable", table).mode("append")
+    if declare_types:
+        writer = writer.option("createTableColumnTypes", JDBC_COLUMN_TYPES[table])
+    return writer
+
+
+def append_table(df: DataFrame, table: str, target: str | Mapping[str, str], declare_types: bool = True) -> None:
+    """Append a warehouse table to a Parquet folder (``target`` is a path) or a JDBC database.
+
+    ``declare_types`` creates new JDBC tables with the warehouse's VARCHAR
+    limits; pass False for databases whose Spark dialect cannot bind nulls
+    to VARCHAR columns (embedded Derby), which then choose their own types.
+    """
     df = conform(df, table)
     if isinstance(target, str):
         write_parquet(df, f"{target.rstrip('/')}/{table}", mode="append")
         return
-    (df.write.format("jdbc").options(**target).option("dbtable", table)
-     .option("createTableColumnTypes", JDBC_COLUMN_TYPES[table]).mode("append").save())
+    _jdbc_writer(df, table, target, declare_types).save()
 
 
 def append_batched(df: DataFrame, table: str, target: str | Mapping[str, str],
-                   batch_rows: int = PRICE_BATCH_ROWS) -> None:
+                   batch_rows: int = PRICE_BATCH_ROWS, declare_types: bool = True) -> None:
     """Append in bounded batches: files of at most ``batch_rows`` rows, or JDBC inserts of that size."""
     df = conform(df, table)
     if isinstance(target, str):
         write_parquet(df, f"{target.rstrip('/')}/{table}", mode="append", max_records_per_file=batch_rows)
         return
-    (df.write.format("jdbc").options(**target).option("dbtable", table)
-     .option("batchsize", batch_rows).option("createTableColumnTypes", JDBC_COLUMN_TYPES[table])
-     .mode("append").save())
+    _jdbc_writer(df, table, target, declare_types).option("batchsize", batch_rows).save()
 
 
 def read_table(spark: SparkSession, source: str | Mapping[str, str], table: str,

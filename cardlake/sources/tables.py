@@ -88,7 +88,8 @@ def read_price_document(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.schema(envelope).option("multiLine", True).json(path)
     # A whole document is one row in one task; spread the per-card parsing
     # over the cluster straight after unwrapping it.
-    return raw.select(F.explode("data").alias("card_id", "payload")).repartition()
+    per_card = raw.select(F.explode("data").alias("card_id", "payload"))
+    return per_card.repartition(spark.sparkContext.defaultParallelism)
 
 
 def stream_path(path: str) -> str:
