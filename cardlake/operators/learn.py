@@ -68,7 +68,7 @@ def cross_fitted_group_median(df: DataFrame, id_col: str, keys: Sequence[str], l
     """``id_col, label, predicted``: out-of-fold median of the row's group, else of the fold.
 
     The median minimizes absolute error, so this is the natural learner when
-    quality is judged by mean absolute error.  Groups with fewer than
+    quality is measured by mean absolute error.  Groups with fewer than
     ``min_rows`` training rows fall back to the training fold's median.
     Medians are exact Spark aggregations; only one number per fold and group
     is produced.

@@ -4,8 +4,8 @@
 * Do the amount of rules text and keywords (and cost) predict its stats?
 * Does how often a card was reprinted predict its latest price?
 
-Stats models are ridge regressions judged by squared error; the price model
-predicts out-of-fold group medians, judged by absolute error.
+Stats models are ridge regressions evaluated by squared error; the price model
+predicts out-of-fold group medians, evaluated by absolute error.
 """
 
 from __future__ import annotations
