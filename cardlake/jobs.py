@@ -291,7 +291,7 @@ def validate_price_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_ohlc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.daily_ohlc(_feed(spark, data_dir).valid())
+    return _feed(spark, data_dir).ohlc()
 
 
 def late_tick_report(spark: SparkSession, data_dir: str) -> DataFrame:

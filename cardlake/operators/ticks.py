@@ -51,6 +51,18 @@ def validate_ticks(ticks: DataFrame, known_ids: DataFrame,
     return joined.select(*[c for c in ticks.columns], key.alias("store_key"), reason.alias("reason"))
 
 
+def usable_rows(ticks: DataFrame, stores: Sequence[str] = schemas.FEED_STORES) -> DataFrame:
+    """Ticks that pass every row-level check (price, currency, store), with ``store_key``.
+
+    The remaining check, a known card id, is a property of the card alone,
+    so callers that aggregate per card apply it after aggregating: the join
+    then touches one row per series and day instead of every quote.
+    """
+    key = X.store_key("store")
+    ok = (F.col("price").isNotNull() & (F.col("price") > 0) & F.col("currency").isNotNull() & key.isin(*stores))
+    return ticks.where(ok).withColumn("store_key", key)
+
+
 def bad_ticks(validated: DataFrame) -> DataFrame:
     return validated.where(F.col("reason").isNotNull()).select("tick_id", "card_id", "store_key", "reason")
 
@@ -68,6 +80,11 @@ def _latest():
     return F.struct("quoted_at", "tick_id")
 
 
+def known_only(per_card: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Keep aggregated rows of known card ids (a semi-join on the reduced rows)."""
+    return per_card.join(known_ids.select("card_id"), "card_id", "left_semi")
+
+
 def daily_close_detail(valid: DataFrame) -> DataFrame:
     """Per series and UTC quote day: close (latest quote, ties to the highest tick id), quotes,
     last quote time, and the latest quote's currency and channel."""

@@ -31,11 +31,18 @@ class Feed:
     def valid(self) -> DataFrame:
         return K.valid_ticks(self.validated())
 
+    def known_ids(self) -> DataFrame:
+        return K.known_card_ids(self.printings)
+
     def close_detail(self) -> DataFrame:
-        return K.daily_close_detail(self.valid())
+        """Daily closes of valid quotes: row checks, then aggregation, then the card check."""
+        return K.known_only(K.daily_close_detail(K.usable_rows(self.deduped())), self.known_ids())
 
     def close(self) -> DataFrame:
-        return K.daily_close(self.valid())
+        return self.close_detail().select(*K.SERIES_KEYS, "close", "quotes", "last_quoted_at")
+
+    def ohlc(self) -> DataFrame:
+        return K.known_only(K.daily_ohlc(K.usable_rows(self.deduped())), self.known_ids())
 
     def first_ids(self) -> DataFrame:
         return C.first_printing_per_name(self.printings).select("card_id").where(F.col("card_id").isNotNull())
