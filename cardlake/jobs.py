@@ -58,24 +58,67 @@ class Inputs:
     def prices(self) -> DataFrame:
         return P.daily_store_prices(self.docs)
 
-    def warehouse(self) -> W.Warehouse:
-        """The four tables, derived from checkpointed daily prices and kept cards.
+    def warehouse(self, with_prices: bool = False) -> W.Warehouse:
+        """The four tables, staged: see :class:`StagedWarehouse`.
 
-        Both intermediate results are written once to the shared checkpoint
-        folder, so the tables (and any join among them) reuse them instead
-        of re-parsing every payload per table; the kept cards stay hash
-        partitioned by ``card_id``, so joins on it need no new shuffle.
+        Jobs that read ``card_price`` pass ``with_prices=True`` so the
+        payloads are parsed once for both the prices and the kept cards.
         """
-        prices = self.staged_prices()
-        kept = session.cut_lineage(W.kept_cards(self.printings(), prices))
-        return W.Warehouse(W.card_table(kept), W.card_types_table(kept), W.card_mana_table(kept),
-                           W.card_price_table(prices, kept))
+        return StagedWarehouse(self, with_prices)
 
     def staged_prices(self) -> DataFrame:
         """Daily store prices parsed once and checkpointed."""
         return session.cut_lineage(self.prices())
 
 
+class StagedWarehouse(W.Warehouse):
+    """Warehouse tables of one job, each intermediate materialized at most once.
+
+    The kept cards come from the ids with a quoted date (no series is
+    exploded for them) and are checkpointed, so ``card``, ``card_types`` and
+    ``card_mana`` are cheap projections that stay partitioned by
+    ``card_id``.  ``card_price`` is built and checkpointed only when an
+    analysis first reads it.
+    """
+
+    def __init__(self, inputs: Inputs, with_prices: bool = False):
+        self._inputs = inputs
+        self._prices = inputs.staged_prices() if with_prices else None
+        self._kept: DataFrame | None = None
+        self._price: DataFrame | None = None
+
+    @property
+    def kept(self) -> DataFrame:
+        if self._kept is None:
+            if self._prices is not None:
+                ids = W.price_card_ids(self._prices)
+            else:
+                ids = P.priced_card_ids(self._inputs.docs)
+            self._kept = session.cut_lineage(W.kept_from_ids(self._inputs.printings(), ids))
+        return self._kept
+
+    @property
+    def card(self) -> DataFrame:
+        return W.card_table(self.kept)
+
+    @property
+    def card_types(self) -> DataFrame:
+        return W.card_types_table(self.kept)
+
+    @property
+    def card_mana(self) -> DataFrame:
+        return W.card_mana_table(self.kept)
+
+    @property
+    def card_price(self) -> DataFrame:
+        if self._price is None:
+            if self._prices is not None:
+                self._price = W.card_price_table(self._prices, self.kept)
+            else:
+                self._price = session.cut_lineage(W.card_price_table(self._inputs.prices(), self.kept))
+        return self._price
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str, **options) -> DataFrame:
     path = f"{session.warehouse_root(spark, name)}/{name}"
     sinks.write_parquet(df, path, **options)
@@ -160,7 +203,7 @@ def build_card_mana_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_card_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = Inputs(spark, data_dir).warehouse()
+    wh = Inputs(spark, data_dir).warehouse(with_prices=True)
     return _write_and_read(spark, sinks.conform(wh.card_price, "card_price"), "card_price",
                            max_records_per_file=sinks.PRICE_BATCH_ROWS)
 
@@ -238,11 +281,11 @@ def complexity_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_card_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.latest_card_price(Inputs(spark, data_dir).warehouse().card_price)
+    return A.latest_card_price(Inputs(spark, data_dir).warehouse(with_prices=True).card_price)
 
 
 def price_by_characteristic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.price_by_characteristic(Inputs(spark, data_dir).warehouse())
+    return A.price_by_characteristic(Inputs(spark, data_dir).warehouse(with_prices=True))
 
 
 def price_box_by_characteristic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +293,7 @@ def price_box_by_characteristic(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def price_by_era_and_cmc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.price_by_era_and_cmc(Inputs(spark, data_dir).warehouse())
+    return A.price_by_era_and_cmc(Inputs(spark, data_dir).warehouse(with_prices=True))
 
 
 def price_box_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,23 +301,23 @@ def price_box_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_change_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.price_change_by_era(Inputs(spark, data_dir).warehouse())
+    return A.price_change_by_era(Inputs(spark, data_dir).warehouse(with_prices=True))
 
 
 def price_volatility_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.price_volatility_by_color(Inputs(spark, data_dir).warehouse())
+    return A.price_volatility_by_color(Inputs(spark, data_dir).warehouse(with_prices=True))
 
 
 def color_group_daily_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.color_group_daily_price(Inputs(spark, data_dir).warehouse())
+    return A.color_group_daily_price(Inputs(spark, data_dir).warehouse(with_prices=True))
 
 
 def peak_volatility_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.peak_volatility_week(Inputs(spark, data_dir).warehouse())
+    return A.peak_volatility_week(Inputs(spark, data_dir).warehouse(with_prices=True))
 
 
 def volatility_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.volatility_outliers(Inputs(spark, data_dir).warehouse())
+    return A.volatility_outliers(Inputs(spark, data_dir).warehouse(with_prices=True))
 
 
 # -- quote feed (batch) ---------------------------------------------------------------
@@ -347,7 +390,7 @@ def card_price_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    doc = Inputs(spark, data_dir).warehouse().card_price
+    doc = Inputs(spark, data_dir).warehouse(with_prices=True).card_price
     return K.reconcile_prices(doc, _feed(spark, data_dir).card_prices())
 
 
@@ -425,5 +468,5 @@ def predict_power_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_price_from_reprints(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardlake.plans import models
     inputs = Inputs(spark, data_dir)
-    wh = inputs.warehouse()
+    wh = inputs.warehouse(with_prices=True)
     return models.predict_price_from_reprints(A.price_by_characteristic(wh), C.reprint_counts(inputs.printings()))

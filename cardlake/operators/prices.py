@@ -108,20 +108,9 @@ def _combiner(done: Sequence[str], name: str):
     return combine
 
 
-def daily_store_prices(docs: DataFrame, stores: Sequence[str] = schemas.STORES,
-                       observation: Observation | None = None) -> DataFrame:
-    """One row per card and quoted date with one paper price per store and their rounded mean.
-
-    A card is in foil mode when no listed store has a non-empty
-    ``retail.normal`` series; the mode is decided once per card.  Outside
-    foil mode each store contributes ``retail.normal``; in foil mode it
-    contributes ``foil.normal`` when that is an object (even empty), else
-    ``retail.foil``.  Dates are kept as written.  ``price`` is the mean of the
-    non-null store values rounded to two places as Python rounds a float.
-
-    With an ``observation``, the count of unparseable payloads is reported
-    as ``bad_payloads`` by the same job that reads them.
-    """
+def store_series_by_date(docs: DataFrame, stores: Sequence[str],
+                         observation: Observation | None = None) -> DataFrame:
+    """``card_id, is_foil_price, _by_date``: each card's chosen series merged into one date map."""
     stores = list(stores)
     triaged = parse_paper(docs, stores)
     if observation is not None:
@@ -140,14 +129,41 @@ def daily_store_prices(docs: DataFrame, stores: Sequence[str] = schemas.STORES,
     foil_mode = ~has_normal
     chosen = [F.when(foil_mode, F.coalesce(F.col(f"{s_}__fn"), F.col(f"{s_}__rf"))).otherwise(F.col(f"{s_}__n"))
               for s_ in stores]
-    per_card = parsed.select("card_id", foil_mode.alias("is_foil_price"),
-                             _merge_by_date(chosen, stores).alias("_by_date"))
+    return parsed.select("card_id", foil_mode.alias("is_foil_price"), _merge_by_date(chosen, stores).alias("_by_date"))
+
+
+def daily_store_prices(docs: DataFrame, stores: Sequence[str] = schemas.STORES,
+                       observation: Observation | None = None) -> DataFrame:
+    """One row per card and quoted date with one paper price per store and their rounded mean.
+
+    A card is in foil mode when no listed store has a non-empty
+    ``retail.normal`` series; the mode is decided once per card.  Outside
+    foil mode each store contributes ``retail.normal``; in foil mode it
+    contributes ``foil.normal`` when that is an object (even empty), else
+    ``retail.foil``.  Dates are kept as written.  ``price`` is the mean of the
+    non-null store values rounded to two places as Python rounds a float.
+
+    With an ``observation``, the count of unparseable payloads is reported
+    as ``bad_payloads`` by the same job that reads them.
+    """
+    stores = list(stores)
+    per_card = store_series_by_date(docs, stores, observation)
     rows = per_card.select("card_id", "is_foil_price", F.explode("_by_date").alias("date", "_q"))
     values = [X.numeric_text(F.col("_q")[s]).alias(s) for s in stores]
     out = rows.select("card_id", "date", "is_foil_price", *values)
     return out.withColumn("price", X.round_price(X.row_mean(stores)))
 
 
+def priced_card_ids(docs: DataFrame, stores: Sequence[str] = schemas.STORES) -> DataFrame:
+    """Card ids whose chosen series quote at least one date (those with a daily price row).
+
+    Equivalent to the distinct ids of :func:`daily_store_prices` without
+    exploding any series.
+    """
+    per_card = store_series_by_date(docs, list(stores))
+    return per_card.where(F.size("_by_date") > 0).select("card_id").distinct()
+
+
 def payload_key_counts(docs: DataFrame) -> DataFrame:
     """Per (parent, key): how many usable payloads carry the key at the top level or under a channel."""
     v = F.col("v")

@@ -47,8 +47,13 @@ def kept_cards(printings: DataFrame, prices: DataFrame) -> DataFrame:
     Should one id be the first printing of two names, the earlier printing
     in document order is kept, so ``card_id`` stays a key.
     """
+    return kept_from_ids(printings, price_card_ids(prices))
+
+
+def kept_from_ids(printings: DataFrame, priced_ids: DataFrame) -> DataFrame:
+    """:func:`kept_cards` given the distinct ids that have daily prices."""
     first = C.first_printing_rows(printings).where(F.col("card_id").isNotNull())
-    shared = first.join(price_card_ids(prices), "card_id", "left_semi")
+    shared = first.join(priced_ids, "card_id", "left_semi")
     return C.first_per_key(shared, "card_id", KEPT_FIELDS).select(*C.PRINTING_COLUMNS)
 
 
