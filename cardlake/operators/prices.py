@@ -109,8 +109,12 @@ def _combiner(done: Sequence[str], name: str):
 
 
 def store_series_by_date(docs: DataFrame, stores: Sequence[str],
-                         observation: Observation | None = None) -> DataFrame:
-    """``card_id, is_foil_price, _by_date``: each card's chosen series merged into one date map."""
+                         observation: Observation | None = None, merge: bool = True) -> DataFrame:
+    """``card_id, is_foil_price, _by_date``: each card's chosen series merged into one date map.
+
+    With ``merge=False`` the chosen series stay one column per store
+    (``_s0``, ``_s1``, ...).
+    """
     stores = list(stores)
     triaged = parse_paper(docs, stores)
     if observation is not None:
@@ -129,7 +133,12 @@ def store_series_by_date(docs: DataFrame, stores: Sequence[str],
     foil_mode = ~has_normal
     chosen = [F.when(foil_mode, F.coalesce(F.col(f"{s_}__fn"), F.col(f"{s_}__rf"))).otherwise(F.col(f"{s_}__n"))
               for s_ in stores]
-    return parsed.select("card_id", foil_mode.alias("is_foil_price"), _merge_by_date(chosen, stores).alias("_by_date"))
+    series = parsed.select("card_id", foil_mode.alias("is_foil_price"),
+                           *[c.alias(f"_s{i}") for i, c in enumerate(chosen)])
+    if not merge:
+        return series
+    return series.select("card_id", "is_foil_price",
+                         _merge_by_date([F.col(f"_s{i}") for i in range(len(stores))], stores).alias("_by_date"))
 
 
 def daily_store_prices(docs: DataFrame, stores: Sequence[str] = schemas.STORES,
@@ -160,8 +169,12 @@ def priced_card_ids(docs: DataFrame, stores: Sequence[str] = schemas.STORES) ->
     Equivalent to the distinct ids of :func:`daily_store_prices` without
     exploding any series.
     """
-    per_card = store_series_by_date(docs, list(stores))
-    return per_card.where(F.size("_by_date") > 0).select("card_id").distinct()
+    per_card = store_series_by_date(docs, list(stores), merge=False)
+    quoted = None
+    for i in range(len(stores)):
+        test = F.coalesce(F.size(f"_s{i}") > 0, F.lit(False))
+        quoted = test if quoted is None else (quoted | test)
+    return per_card.where(quoted).select("card_id").distinct()
 
 
 def payload_key_counts(docs: DataFrame) -> DataFrame:

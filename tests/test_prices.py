@@ -137,3 +137,10 @@ def test_bad_payload_count_is_observed(spark, sf001):
     P.daily_store_prices(docs, observation=obs).write.format("noop").mode("overwrite").save()
     expected = docs.where(P.payload_reason(F.col("payload")).isin("null", "invalid_json")).count()
     assert obs.get["bad_payloads"] == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_priced_ids_equal_ids_of_price_rows(spark, data_root, folder):
+    docs = S.read_price_docs(spark, os.path.join(data_root, folder, "price_docs.parquet"))
+    expected = {r.card_id for r in P.daily_store_prices(docs).select("card_id").distinct().collect()}
+    assert {r.card_id for r in P.priced_card_ids(docs).collect()} == expected
