@@ -88,3 +88,14 @@ def test_card_upsert_any_order(spark, data_root, scratch):
     forget_last_commit(tables.checkpoint("first_printing"))
     SC.card_upsert(spark, incoming, tables, max_files_per_trigger=1)
     assert rows(SC.current_first_printings(spark, tables)) == rows(C.first_printing_per_name(C.flatten_cards(sets)))
+
+
+def test_bounded_dedup_with_horizon(spark, data_root, scratch):
+    ticks = S.read_price_ticks(spark, os.path.join(data_root, "odd", "price_ticks.parquet"))
+    incoming = f"{scratch}/incoming"
+    tables = SF.FeedTables(f"{scratch}/bounded")
+    for part in split_files(ticks, f"{scratch}/split", "received_at", parts=2):
+        spark.read.parquet(part).write.mode("append").parquet(incoming)
+        SF.dedup(spark, incoming, tables, dedup_horizon="30 days")
+    got = spark.read.parquet(tables.table("ticks_dedup"))
+    assert rows(got.select("tick_id")) == rows(K.dedup_ticks(ticks).select("tick_id"))
