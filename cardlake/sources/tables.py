@@ -30,8 +30,13 @@ def spread(df: DataFrame) -> DataFrame:
     row-local work (JSON parsing, partial aggregation) in a handful of tasks,
     so it is redistributed round-robin once, straight after the read.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as planned.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
