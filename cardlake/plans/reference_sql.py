@@ -33,5 +33,9 @@ def statement(name: str) -> str:
     return _body(name)
 
 
+STANDALONE = ("payload_key_counts",)
+
+
 def all_statements() -> dict[str, str]:
-    return {name: statement(name) for users in PRELUDES.values() for name in users}
+    names = [name for users in PRELUDES.values() for name in users] + list(STANDALONE)
+    return {name: statement(name) for name in names}
