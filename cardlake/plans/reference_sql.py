@@ -33,7 +33,7 @@ def statement(name: str) -> str:
     return _body(name)
 
 
-STANDALONE = ("payload_key_counts",)
+STANDALONE = ("payload_key_counts", "store_coverage")
 
 
 def all_statements() -> dict[str, str]:
