@@ -13,7 +13,7 @@ from importlib import resources
 PRELUDES = {
     "_dedup": ("late_tick_report", "top_ticked_cards", "validate_price_ticks", "daily_ohlc",
                "stream_daily_close", "stream_tick_counts_hourly", "stale_quotes", "quote_gaps",
-               "price_change_alerts", "buylist_retail_ratio", "foil_premium"),
+               "price_change_alerts", "buylist_retail_ratio", "foil_premium", "cross_store_spread"),
     "_cards": ("first_printing_per_name", "reprint_counts", "flatten_card_printings", "null_empty_profile"),
 }
 
