@@ -34,7 +34,7 @@ def statement(name: str) -> str:
     return _body(name)
 
 
-STANDALONE = ("payload_key_counts", "store_coverage")
+STANDALONE = ("payload_key_counts", "store_coverage", "dedup_price_ticks")
 
 
 def all_statements() -> dict[str, str]:
