@@ -26,8 +26,13 @@ def _body(name: str) -> str:
     return "\n".join(line for line in _read(name).splitlines() if not line.startswith("--"))
 
 
+SAME_AS = {"stream_card_upsert": "first_printing_per_name"}
+"""Queries whose final result is defined as another query's result."""
+
+
 def statement(name: str) -> str:
     """The complete statement for query ``name``."""
+    name = SAME_AS.get(name, name)
     for prelude, users in PRELUDES.items():
         if name in users:
             return _body(prelude) + "\n" + _body(name)
@@ -38,5 +43,5 @@ STANDALONE = ("payload_key_counts", "store_coverage", "dedup_price_ticks")
 
 
 def all_statements() -> dict[str, str]:
-    names = [name for users in PRELUDES.values() for name in users] + list(STANDALONE)
+    names = [name for users in PRELUDES.values() for name in users] + list(STANDALONE) + list(SAME_AS)
     return {name: statement(name) for name in names}
