@@ -2,8 +2,8 @@
 
 Two documents link when the Jaccard similarity of their sets of five-word
 shingles is 0.8 or more.  Equal sets count once.  Similar sets are partitioned
-into groups; a group is kept as a matrix of its members and the union of their
-shingles.  A set asks only the groups it may link into: if it shares less than
+into groups; a group is kept as the union of its members' shingles, each with
+the members that hold it.  A set asks only the groups it may link into: if it shares less than
 0.8 of its shingles with a group's union, it links with no member and the group
 stays closed.
 
@@ -11,9 +11,9 @@ Sets that may be similar are found by MinHash: each set has 48 keys made of five
 minima, and similar sets share a key.  A pair right at 0.8 shares none with a
 probability of 5 in a billion, more similar pairs with less.  Each set first
 asks the smallest set it shares a key with, which connects most copies at the
-cost of one comparison each.  Only where sets of different classes share a key
-are the groups of the other class asked, so a family of thousands of copies
-never becomes millions of pairs, and a passage that many otherwise different
+cost of one comparison each.  Only where sets that are still in different classes
+share a key do they ask the groups under that key, so a family of thousands of
+copies never becomes millions of pairs, and a passage that many otherwise different
 documents hold brings hardly any together.
 """
 
@@ -32,7 +32,7 @@ from cardlake.llm.words import find_words, in_slices, keys, mixed
 SHINGLE = 5
 LEAST = 80  # Per cent of the union that two sets must share.
 BANDS, MINIMA = 48, 5
-GROUP_SETS, ASKING_SETS = 64, 512  # About so many sets in a group, and asking it in one task at a time.
+GROUP_SETS, ASKING_SETS = 256, 512  # About so many sets in a group, and asking it in one task at a time.
 
 
 def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -94,18 +94,20 @@ def ask_group(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
     sets = [np.frombuffer(s, np.uint64) for s in members["shingles"]]
     links: list[tuple[int, int]] = []
     if sets and len(asking):
-        union = np.unique(np.concatenate(sets))
-        holds = np.zeros((len(sets), len(union)), bool)
-        for row, found in zip(holds, sets):
-            row[np.searchsorted(union, found)] = True
-        sizes, ids = holds.sum(1), members["set_id"].to_numpy()
+        every = np.concatenate(sets)
+        order = np.argsort(every, kind="stable")
+        union, begin = np.unique(every[order], return_index=True)
+        holder, held_by = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order], np.diff(begin, append=len(every))
+        sizes, ids = np.array([len(s) for s in sets]), members["set_id"].to_numpy()
         for set_id, data in zip(asking["asking_id"], asking["asking_shingles"]):
             query = np.frombuffer(data, np.uint64)
             at = np.minimum(np.searchsorted(union, query), len(union) - 1)
             at = at[union[at] == query]
             if 100 * len(at) < LEAST * len(query):
                 continue
-            shared = holds[:, at].sum(1)
+            times = held_by[at]
+            rows = np.repeat(begin[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            shared = np.bincount(holder[rows], minlength=len(sets))
             links += [(set_id, other) for other in ids[100 * shared >= LEAST * (sizes + len(query) - shared)] if other != set_id]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
@@ -176,19 +178,19 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     asking = homes.where("home <> set_id").select(F.col("home").alias("group"), "set_id")
     first_links = staged(links_into_groups(asking.select("group", F.col("group").alias("set_id")).distinct(), asking, sets), "similar-links")
-    found = staged(near.select("set_id", "key").join(classes(first_links).withColumnRenamed("node", "set_id"), "set_id", "left")
+    # Sets with the same home are similar, so they form groups.
+    parts = homes.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SETS).alias("parts"))
+    grouped = staged(homes.join(parts, "home").select("set_id", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("parts"))).alias("group")), "similar-groups")
+    found = staged(near.select("set_id", "key").join(grouped, "set_id").join(classes(first_links).withColumnRenamed("node", "set_id"), "set_id", "left")
                    .withColumn("class", F.coalesce("class", "set_id")), "similar-classes")
 
-    # Sets of one class form groups; where a key joins classes, the sets of the later class ask the groups of the earlier.
-    sizes = found.groupBy("class").agg(F.ceil(F.approx_count_distinct("set_id") / GROUP_SETS).alias("parts"))
+    # Where sets of different classes share a key, they ask each other's groups; of two groups, the sets of one ask.
     mixed_keys = found.groupBy("key").agg(F.min("class").alias("_a"), F.max("class").alias("_b")).where("_a < _b").select("key")
-    open_keys = staged(found.join(mixed_keys, "key").join(sizes, "class")
-                       .withColumn("group", F.xxhash64("class", F.pmod(F.xxhash64("set_id"), F.col("parts")))), "similar-open")
-    held = open_keys.select("key", F.col("class").alias("_class"), "group").distinct()
-    asking = open_keys.select("key", "class", "set_id").join(held, "key").where("class > _class").select("group", "set_id").distinct()
-    members = found.select("class", "set_id").distinct().join(sizes, "class").select(
-        F.xxhash64("class", F.pmod(F.xxhash64("set_id"), F.col("parts"))).alias("group"), "set_id")
-    links = first_links.union(links_into_groups(members, asking, sets))
+    open_keys = staged(found.join(mixed_keys, "key"), "similar-open")
+    held = open_keys.groupBy("key", F.col("group").alias("other")).agg(F.min("class").alias("_a"), F.max("class").alias("_b"))
+    asking = (open_keys.join(held, "key").where((F.col("other") >= F.col("group")) & ((F.col("_a") != F.col("class")) | (F.col("_b") != F.col("class"))))
+              .select(F.col("other").alias("group"), "set_id").distinct())
+    links = staged(first_links.union(links_into_groups(grouped, staged(asking, "similar-asking"), sets)), "similar-links")
 
     by_set = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("_least"))
     joined = by_set.join(classes(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
