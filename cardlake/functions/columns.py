@@ -106,9 +106,10 @@ def date_text(c: Column | str) -> Column:
     )
 
 
-def lenient_date(c: Column | str, pattern: str = DATE_PATTERN) -> Column:
+def lenient_date(c: Column | str) -> Column:
     """Parse year-month-day text with one- or two-digit month and day; null on failure."""
-    return F.try_to_date(col_(c), pattern)
+    text = col_(c)
+    return F.when(text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.try_to_date(text, DATE_PATTERN))
 
 
 def join_types(c: Column | str) -> Column:

@@ -8,7 +8,7 @@ working folder (see :mod:`cardlake.session`) and return the table read back.
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +38,11 @@ class Inputs:
 
     @property
     def docs(self) -> DataFrame:
-        return S.read_price_docs(self.spark, S.table_path(self.data_dir, "price_docs"))
+        return S.read_price_docs(self.spark, S.table_path(self.data_dir, "price_docs"), session.read_partitions(self.spark))
 
     @property
     def ticks(self) -> DataFrame:
-        return S.read_price_ticks(self.spark, S.table_path(self.data_dir, "price_ticks"))
+        return S.read_price_ticks(self.spark, S.table_path(self.data_dir, "price_ticks"), session.read_partitions(self.spark))
 
     @property
     def ticks_path(self) -> str:
@@ -168,10 +168,8 @@ def store_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot of the payloads of every card id the card document prints."""
-    inputs = Inputs(spark, data_dir)
-    ids = inputs.printings().select("card_id").where(F.col("card_id").isNotNull())
-    return _write_and_read(spark, P.snapshot_prices(inputs.docs, ids), "price_snapshot")
+    """Snapshot of all payloads."""
+    return _write_and_read(spark, P.snapshot_prices(Inputs(spark, data_dir).docs, None), "price_snapshot")
 
 
 # -- warehouse load -------------------------------------------------------------
@@ -215,14 +213,14 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated, all-or-nothing refresh; the run id is derived from the input folder.
+    """Validated, all-or-nothing refresh under a run id of its own.
 
     Returns the report row either way.  When the new tables break a rule
     the library call raises after reporting and nothing is published; the
     report row (with its ``violations`` count) is what this query returns.
     """
     inputs = Inputs(spark, data_dir)
-    run_id = hashlib.sha1(data_dir.encode()).hexdigest()[:16]
+    run_id = uuid.uuid4().hex
     try:
         return W.refresh_warehouse(spark, inputs.sets, inputs.docs, session.warehouse_root(spark, "refresh"), run_id)
     except W.ValidationFailed as failed:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,20 +24,9 @@ def fold_of(id_col: str, folds: int = FOLDS, seed: int = 17) -> F.Column:
     return F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(folds))
 
 
-def estimator(kind: str, label: str):
-    if kind == "ridge":
-        return LinearRegression(featuresCol="_features", labelCol=label, regParam=0.1, elasticNetParam=0.0)
-    if kind == "gbt_absolute":
-        return GBTRegressor(featuresCol="_features", labelCol=label, lossType="absolute", maxDepth=3,
-                            maxIter=30, stepSize=0.1, seed=17)
-    if kind == "gbt":
-        return GBTRegressor(featuresCol="_features", labelCol=label, maxDepth=3, maxIter=30, stepSize=0.1, seed=17)
-    raise ValueError(f"unknown estimator {kind}")
-
-
-def cross_fitted(df: DataFrame, id_col: str, features: Sequence[str], label: str, kind: str = "ridge",
+def cross_fitted(df: DataFrame, id_col: str, features: Sequence[str], label: str,
                  folds: int = FOLDS, lower: float | None = None, log_target: bool = False) -> DataFrame:
-    """``id_col, label, predicted`` for every row, each predicted out of fold.
+    """``id_col, label, predicted`` for every row, each predicted out of fold by ridge regression.
 
     With ``log_target`` the model fits ``log1p(label)`` and predictions are
     mapped back with ``expm1``, which suits skewed, non-negative labels.
@@ -52,7 +41,7 @@ def cross_fitted(df: DataFrame, id_col: str, features: Sequence[str], label: str
     for k in range(folds):
         train = data.where(F.col("_fold") != k)
         test = data.where(F.col("_fold") == k)
-        model = estimator(kind, "_y").fit(train)
+        model = LinearRegression(featuresCol="_features", labelCol="_y", regParam=0.1, elasticNetParam=0.0).fit(train)
         pred = F.expm1("prediction") if log_target else F.col("prediction")
         parts.append(model.transform(test).select(id_col, label, pred.alias("predicted")))
     out = parts[0]
@@ -61,31 +50,3 @@ def cross_fitted(df: DataFrame, id_col: str, features: Sequence[str], label: str
     if lower is not None:
         out = out.withColumn("predicted", F.greatest(F.col("predicted"), F.lit(lower)))
     return out
-
-
-def cross_fitted_group_median(df: DataFrame, id_col: str, keys: Sequence[str], label: str,
-                              min_rows: int = 10, folds: int = FOLDS) -> DataFrame:
-    """``id_col, label, predicted``: out-of-fold median of the row's group, else of the fold.
-
-    The median minimizes absolute error, so this is the natural learner when
-    quality is measured by mean absolute error.  Groups with fewer than
-    ``min_rows`` training rows fall back to the training fold's median.
-    Medians are exact Spark aggregations; only one number per fold and group
-    is produced.
-    """
-    data = df.select(id_col, *keys, F.col(label).cast("double").alias(label)).withColumn(
-        "_fold", fold_of(id_col, folds))
-    data = cut_lineage(data)
-    parts = []
-    for k in range(folds):
-        train = data.where(F.col("_fold") != k)
-        test = data.where(F.col("_fold") == k)
-        overall = train.agg(F.percentile(label, 0.5).alias("_all"))
-        groups = train.groupBy(*keys).agg(F.percentile(label, 0.5).alias("_gm"), F.count(F.lit(1)).alias("_gn"))
-        fallback = overall.select("_all").scalar()
-        pred = F.when(F.col("_gn") >= min_rows, F.col("_gm")).otherwise(fallback)
-        parts.append(test.join(groups, list(keys), "left").select(id_col, label, pred.alias("predicted")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -23,28 +23,44 @@ CHANNELS = ("paper", "mtgo")
 _OBJECT = "map<string,variant>"
 
 
-def parse_payloads(docs: DataFrame) -> DataFrame:
-    """``card_id, payload, v, reason``: each payload parsed to VARIANT exactly once.
+def _sealed(payload: Column) -> Column:
+    """The payload parsed as the first item of a list whose second item is its checksum.
 
-    Used by the shape reports, which need every key.  The parse sits inside
-    a generator so the optimizer cannot copy it into every expression that
-    reads the variant (each copy would re-parse the whole text).
+    Spark's parser stops after the first complete value, so text behind a
+    payload would pass unseen; here it breaks the list or displaces the checksum.
     """
-    once = F.inline(F.array(F.struct(F.try_parse_json("payload").alias("v"))))
-    parsed = docs.select("card_id", "payload", once)
-    return parsed.withColumn("reason", _reason(F.col("payload"), F.col("v").isNull()))
+    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(',"'), F.md5(payload), F.lit('"]')))
 
 
-def _reason(payload: Column, invalid: Column) -> Column:
+def _reason(payload: Column, sealed: Column) -> Column:
+    whole = F.try_variant_get(sealed, "$[1]", "string").eqNullSafe(F.md5(payload))
     first_char = F.regexp_extract(payload, r"^[ \t\n\r]*(.)", 1)
     return (F.when(payload.isNull(), "null")
-            .when(invalid, "invalid_json")
+            .when(~whole, "invalid_json")
             .when(first_char != "{", "not_object"))
 
 
+def parse_payloads(docs: DataFrame) -> DataFrame:
+    """``card_id, payload, v, reason``: each payload parsed to VARIANT exactly once.
+
+    Used by the shape reports, which need every key.  The parse sits inside
+    a generator so the optimizer cannot copy it into every expression that
+    reads the variant (each copy would re-parse the whole text).
+    """
+    once = F.inline(F.array(F.struct(_sealed(F.col("payload")).alias("_sealed"))))
+    return docs.select("card_id", "payload", once).select(
+        "card_id", "payload", F.try_variant_get("_sealed", "$[0]", "variant").alias("v"),
+        _reason(F.col("payload"), F.col("_sealed")).alias("reason"))
+
+
 def payload_reason(payload: Column) -> Column:
-    """Why a payload cannot be read: ``null``, ``invalid_json``, ``not_object``; null when it is usable."""
-    return _reason(payload, F.try_parse_json(payload).isNull())
+    """Why a payload cannot be read: ``null``, ``invalid_json``, ``not_object``; null when it is usable.
+
+    Valid JSON is one value and nothing else but white space: no single quotes,
+    no ``NaN``, no repeated keys, no text behind the value.  The load, the
+    quarantine and all counts share this test.
+    """
+    return _reason(payload, _sealed(payload))
 
 
 def count_unparseable(reason: str = "reason") -> Column:
@@ -63,29 +79,17 @@ def readable_payloads(docs: DataFrame) -> DataFrame:
     return parse_payloads(docs).where(F.col("reason").isNull()).select("card_id", "v")
 
 
-_BAD = "_unparsed"
-
-
 def parse_paper(docs: DataFrame, stores: Sequence[str]) -> DataFrame:
-    """``card_id, payload, paper, reason``: the paper price object of each payload, parsed once.
+    """``card_id, payload, paper, reason``: the paper price object of each payload.
 
-    One streaming JSON pass extracts the declared store fields; a payload it
-    cannot read as an object lands in the corrupt-record column, and only
-    those rare rows are parsed a second time to tell malformed text from
-    valid JSON that is not an object.  Numbers and quoted numbers are kept
-    as text.
+    The declared store fields are extracted with numbers and quoted numbers kept
+    as text; ``reason`` tells which payloads are usable at all.
     """
     paper = ",".join(f"`{s}`:{schemas.STORE_QUOTES.simpleString()}" for s in stores)
-    schema = f"paper struct<{paper}>, {_BAD} string"
-    parsed = F.from_json("payload", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD})
-    once = docs.select("card_id", "payload", F.inline(F.array(F.struct(parsed.alias("j")))))
-    payload = F.col("payload")
-    failed = F.col(f"j.{_BAD}").isNotNull()
-    first_char = F.regexp_extract(payload, r"^[ \t\n\r]*(.)", 1)
-    reason = (F.when(payload.isNull(), "null")
-              .when(failed & F.try_parse_json(payload).isNull(), "invalid_json")
-              .when(first_char != "{", "not_object"))
-    return once.select("card_id", "payload", F.col("j.paper").alias("paper"), reason.alias("reason"))
+    parsed = F.from_json("payload", f"paper struct<{paper}>")
+    once = docs.select("card_id", "payload", F.inline(F.array(F.struct(
+        parsed.alias("j"), payload_reason(F.col("payload")).alias("reason")))))
+    return once.select("card_id", "payload", F.col("j.paper").alias("paper"), "reason")
 
 
 def _empty_series() -> Column:

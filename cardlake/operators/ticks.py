@@ -228,13 +228,15 @@ def feed_card_prices(close: DataFrame, first_ids: DataFrame, stores: Sequence[st
 
     A card with no normal-finish retail close at the listed stores is in
     foil mode and is priced from its foil closes; otherwise from normal ones.
-    The mean of the stores' closes is cast to decimal(8,2), half up.
+    Closes are averaged as decimals, so the mean does not depend on the order
+    of arrival, and rounded half up to decimal(8,2).
     """
     rows = (close.where((F.col("price_list") == "retail") & F.col("store_key").isin(*stores))
             .join(first_ids.select("card_id"), "card_id", "left_semi"))
+    exact = F.col("close").try_cast("decimal(20,6)")
     per_day = rows.groupBy("card_id", "day").agg(
-        F.avg(F.when(F.col("finish") == "normal", F.col("close"))).alias("_normal"),
-        F.avg(F.when(F.col("finish") == "foil", F.col("close"))).alias("_foil"))
+        F.avg(F.when(F.col("finish") == "normal", exact)).alias("_normal"),
+        F.avg(F.when(F.col("finish") == "foil", exact)).alias("_foil"))
     # A card's days are bounded by the price window, so this window stays small.
     joined = per_day.withColumn("_n_normal", F.count("_normal").over(Window.partitionBy("card_id")))
     foil = F.col("_n_normal") == 0

@@ -4,8 +4,8 @@
 * Do the amount of rules text and keywords (and cost) predict its stats?
 * Does how often a card was reprinted predict its latest price?
 
-Stats models are ridge regressions evaluated by squared error; the price model
-predicts out-of-fold group medians, evaluated by absolute error.
+All models are ridge regressions; that of prices fits their logarithm, as prices
+are skewed.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def predict_power_from_pips(creep: DataFrame, card_mana: DataFrame) -> DataFrame
     rows = creep.join(card_mana.select("card_id", "mana_cost"), "card_id").select(
         "card_id", "cmc", (F.col("power_int") + F.col("toughness_int")).alias("stats"),
         *[pip_count("mana_cost", s).alias(s) for s in PIPS])
-    out = L.cross_fitted(rows, "card_id", [*PIPS, "cmc"], "stats", kind="ridge")
+    out = L.cross_fitted(rows, "card_id", [*PIPS, "cmc"], "stats")
     return out.select("card_id", F.col("stats").cast("int").alias("stats"), "predicted")
 
 
@@ -36,13 +36,14 @@ def predict_power_from_text(creep: DataFrame, keyword_points: DataFrame) -> Data
     rows = creep.join(keyword_points.select("card_id", "txt_len"), "card_id").select(
         "card_id", "cmc", "keyword_points", F.coalesce("txt_len", F.lit(0)).alias("txt_len"),
         (F.col("power_int") + F.col("toughness_int")).alias("stats"))
-    out = L.cross_fitted(rows, "card_id", ["keyword_points", "txt_len", "cmc"], "stats", kind="ridge")
+    out = L.cross_fitted(rows, "card_id", ["keyword_points", "txt_len", "cmc"], "stats")
     return out.select("card_id", F.col("stats").cast("int").alias("stats"), "predicted")
 
 
 def predict_price_from_reprints(by_characteristic: DataFrame, reprints: DataFrame) -> DataFrame:
-    rows = by_characteristic.join(reprints, "name").select(
-        "card_id", F.col("price").cast("double").alias("price"),
-        F.least("listed_printings", F.lit(4)).alias("listed_bucket"), F.least("cmc", F.lit(6)).alias("cmc_bucket"))
-    out = L.cross_fitted_group_median(rows, "card_id", ["listed_bucket", "cmc_bucket"], "price")
-    return out.select("card_id", "price", F.greatest("predicted", F.lit(0.0)).alias("predicted"))
+    """One row per priced card; a card without a name has no reprint counts (0)."""
+    counts = ["printings_rows", "distinct_sets", "listed_printings"]
+    rows = by_characteristic.join(reprints.select("name", *counts), "name", "left").select(
+        "card_id", F.col("price").cast("double").alias("price"), "cmc", (F.col("card_class") == "Creature").cast("int").alias("creature"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+    return L.cross_fitted(rows, "card_id", [*counts, "cmc", "creature"], "price", lower=0.0, log_target=True)

@@ -17,14 +17,17 @@ single aggregation and agree on their keys by construction.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions import columns as X
 from cardlake.operators import cards as C
 from cardlake.operators import prices as P
+from cardlake.session import cut_lineage
 from cardlake.sources import sinks
 
 KEPT_FIELDS = [c for c in C.PRINTING_COLUMNS if c != "card_id"]
@@ -52,8 +55,12 @@ def kept_cards(printings: DataFrame, prices: DataFrame) -> DataFrame:
 
 def kept_from_ids(printings: DataFrame, priced_ids: DataFrame) -> DataFrame:
     """:func:`kept_cards` given the distinct ids that have daily prices."""
-    first = C.first_printing_rows(printings).where(F.col("card_id").isNotNull())
-    shared = first.join(priced_ids, "card_id", "left_semi")
+    return kept_from_first(C.first_printing_rows(printings), priced_ids)
+
+
+def kept_from_first(first: DataFrame, priced_ids: DataFrame) -> DataFrame:
+    """:func:`kept_cards` given the first printing of each name."""
+    shared = first.where(F.col("card_id").isNotNull()).join(priced_ids, "card_id", "left_semi")
     return C.first_per_key(shared, "card_id", KEPT_FIELDS).select(*C.PRINTING_COLUMNS)
 
 
@@ -114,7 +121,11 @@ class Warehouse:
 
 def warehouse_frames(printings: DataFrame, prices: DataFrame) -> Warehouse:
     """The four tables as lazy frames over the raw inputs."""
-    kept = kept_cards(printings, prices)
+    return frames_of(kept_cards(printings, prices), prices)
+
+
+def frames_of(kept: DataFrame, prices: DataFrame) -> Warehouse:
+    """The four tables given the kept cards."""
     return Warehouse(card_table(kept), card_types_table(kept), card_mana_table(kept),
                      card_price_table(prices, kept))
 
@@ -142,7 +153,8 @@ def build_warehouse(spark: SparkSession, sets: DataFrame, docs: DataFrame, targe
 
     The daily store prices are parsed once and staged under ``staging`` (a
     shared folder); every table and count is then derived from the staged
-    copy, which also cuts the lineage back to the JSON payloads.  Returns one
+    copy, which also cuts the lineage back to the JSON payloads.  First printings
+    and kept cards are found once and checkpointed.  Returns one
     row of load counts.
     """
     health = Observation("payloads")
@@ -150,10 +162,10 @@ def build_warehouse(spark: SparkSession, sets: DataFrame, docs: DataFrame, targe
     bad_payloads = health.get["bad_payloads"]
     prices = spark.read.parquet(f"{staging}/daily_store_prices")
     printings = C.flatten_cards(sets)
-    wh = warehouse_frames(printings, prices)
-    write_warehouse(wh, target)
+    first = cut_lineage(C.first_printing_rows(printings))
+    kept = cut_lineage(kept_from_first(first, price_card_ids(prices)))
+    write_warehouse(frames_of(kept, prices), target)
     written = read_warehouse(spark, target)
-    first = C.first_printing_per_name(printings)
     counts = {
         "printings": printings.count(),
         "first_printings": first.count(),
@@ -170,10 +182,13 @@ PUBLISH_LOG = "_published"
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:
-    """The run id of the tables currently published under ``target``, or None."""
+    """The run whose tables are published under ``target``, or None."""
     try:
         log = spark.read.parquet(f"{target}/{PUBLISH_LOG}")
-    except Exception:
+    except AnalysisException as error:
+        # Only a missing log means that nothing is published yet.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = log.agg(F.max_by("run_id", F.struct("published_at", "run_id")).alias("r")).first()
     return row["r"] if row else None
@@ -199,16 +214,17 @@ def refresh_warehouse(spark: SparkSession, sets: DataFrame, docs: DataFrame, tar
                       run_id: str) -> DataFrame:
     """Rebuild all four tables, validate them, and publish them together.
 
-    The new tables are written under ``target/runs/<run_id>``; a rerun with
-    the same ``run_id`` (after a stop at any point) overwrites that folder
-    and yields identical tables.  Only when no rule is broken is a row
+    Every attempt writes to a new folder under ``target/runs``, named after the
+    run, so published tables are never written to; a rerun with the same
+    ``run_id`` (after a stop at any point) yields identical tables.  Only when no rule is broken is a row
     appended to the publish log, which switches readers to the new version in
     one step; otherwise the old version stays current and
     :class:`ValidationFailed` is raised after the counts are computed.
     """
     from cardlake.operators import quality
 
-    run_dir = f"{target}/runs/{run_id}"
+    version = f"{run_id}-{uuid.uuid4().hex[:12]}"
+    run_dir = f"{target}/runs/{version}"
     counts = build_warehouse(spark, sets, docs, run_dir, f"{run_dir}/_staging").first().asDict()
     written = read_warehouse(spark, run_dir)
     prices = spark.read.parquet(f"{run_dir}/_staging/daily_store_prices")
@@ -219,6 +235,6 @@ def refresh_warehouse(spark: SparkSession, sets: DataFrame, docs: DataFrame, tar
     report = {**counts, "violations": int(violations)}
     if violations:
         raise ValidationFailed(report)
-    log = spark.createDataFrame([(run_id,)], "run_id string").withColumn("published_at", F.current_timestamp())
+    log = spark.createDataFrame([(version,)], "run_id string").withColumn("published_at", F.current_timestamp())
     log.write.mode("append").parquet(f"{target}/{PUBLISH_LOG}")
     return counts_frame(spark, report)

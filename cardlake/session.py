@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 WAREHOUSE_CONF = "cardlake.warehouse.dir"
+PARTITIONS_CONF = "cardlake.read.partitions"
 
 # Settings every job in the package assumes: UTC dates, adaptive execution
 # (runtime broadcast choice, skew splitting, partition coalescing).
@@ -48,8 +49,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cardl
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only if none is set."""
-    current = checkpoint_root(spark, required=False)
+    """Return the shared checkpoint folder; only a local session may have one created.
+
+    On a cluster a folder of this machine would be out of the executors' reach,
+    so a session without the setting is an error there.
+    """
+    local_only = spark.sparkContext.master.split("[")[0] == "local"
+    current = checkpoint_root(spark, required=not local_only)
     if current:
         return current
     local = tempfile.mkdtemp(prefix="cardlake-ckpt-")
@@ -77,13 +83,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def warehouse_root(spark: SparkSession, name: str = "warehouse") -> str:
-    """Where jobs write warehouse tables: ``cardlake.warehouse.dir`` or a fresh shared folder."""
+    """Where the tables called ``name`` are written: a folder of their own under
+    ``cardlake.warehouse.dir``, or a fresh shared folder where that is unset."""
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
-        return configured.rstrip("/")
+        return f"{configured.rstrip('/')}/{name}"
     return work_dir(spark, name)
 
 
+def read_partitions(spark: SparkSession) -> int | None:
+    """How many tasks price inputs are dealt to after the read (``cardlake.read.partitions``, unset: as planned)."""
+    value = spark.conf.get(PARTITIONS_CONF, None)
+    return int(value) if value else None
+
+
 def cut_lineage(df):
     """Materialize ``df`` once into the shared checkpoint folder and return the checkpointed frame.
 

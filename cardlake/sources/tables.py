@@ -22,23 +22,13 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+def spread(df: DataFrame, partitions: int | None) -> DataFrame:
+    """Deal the rows of a scan to ``partitions`` tasks; without a number the scan stays as planned.
 
-    Large inputs already split into many row groups and are returned as is.
-    A scan of one or a few row groups would otherwise run all downstream
-    row-local work (JSON parsing, partial aggregation) in a handful of tasks,
-    so it is redistributed round-robin once, straight after the read.
+    Useful only where a small input lies in one or two row groups; large inputs
+    are read by many tasks already.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as planned.
-        return df
-    if partitions < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(partitions) if partitions else df
 
 
 def read_card_sets(spark: SparkSession, path: str) -> DataFrame:
@@ -46,14 +36,14 @@ def read_card_sets(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CARD_SETS).parquet(path)
 
 
-def read_price_docs(spark: SparkSession, path: str) -> DataFrame:
+def read_price_docs(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """The price document as one row per card id with its payload as JSON text."""
-    return spread(spark.read.schema(schemas.PRICE_DOCS).parquet(path))
+    return spread(spark.read.schema(schemas.PRICE_DOCS).parquet(path), partitions)
 
 
-def read_price_ticks(spark: SparkSession, path: str) -> DataFrame:
+def read_price_ticks(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """The quote feed: one row per delivered quote, copies included."""
-    return spread(spark.read.schema(schemas.PRICE_TICKS).parquet(path))
+    return spread(spark.read.schema(schemas.PRICE_TICKS).parquet(path), partitions)
 
 
 def read_card_document(spark: SparkSession, path: str) -> DataFrame:

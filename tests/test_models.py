@@ -11,7 +11,7 @@ def test_out_of_fold_predictions_never_see_their_row(spark):
     # a made-up labelled set: y = 2x, plus one row whose label is far off
     rows = [(f"r{i}", float(i % 10), 2.0 * (i % 10)) for i in range(200)] + [("odd", 5.0, 1000.0)]
     df = spark.createDataFrame(rows, "id string, x double, y double")
-    out = {r.id: r.predicted for r in L.cross_fitted(df, "id", ["x"], "y", kind="ridge").collect()}
+    out = {r.id: r.predicted for r in L.cross_fitted(df, "id", ["x"], "y").collect()}
     assert len(out) == 201
     # the odd row's own label cannot pull its prediction: its model was fitted without it
     assert abs(out["odd"] - 10.0) < 8.0

@@ -144,3 +144,20 @@ def test_priced_ids_equal_ids_of_price_rows(spark, data_root, folder):
     docs = S.read_price_docs(spark, os.path.join(data_root, folder, "price_docs.parquet"))
     expected = {r.card_id for r in P.daily_store_prices(docs).select("card_id").distinct().collect()}
     assert {r.card_id for r in P.priced_card_ids(docs).collect()} == expected
+
+
+def test_one_verdict_on_payloads_everywhere(spark):
+    # made-up payloads, each with a price that a lenient reader could find
+    good = '{"paper": {"tcgplayer": {"retail": {"normal": {"2026-01-01": 1.0}}}}}'
+    cases = {
+        "good": (good, None), "spaced": (f" {good}\n", None), "null": (None, "null"), "empty": ("", "invalid_json"), "blank": ("  ", "invalid_json"),
+        "text behind": (good + " x", "invalid_json"), "second value": (good + "{}", "invalid_json"), "list behind": (good + ",1", "invalid_json"),
+        "single quotes": (good.replace('"', "'"), "invalid_json"), "nan": (good.replace("1.0", "NaN"), "invalid_json"),
+        "repeated key": ('{"paper": {}, ' + good[1:], "invalid_json"), "cut short": (good[:-3], "invalid_json"), "list": (f"[{good}]", "not_object"),
+    }
+    docs = spark.createDataFrame([(k, p) for k, (p, _) in cases.items()], "card_id string, payload string")
+    expected = {k: reason for k, (_, reason) in cases.items() if reason}
+    assert {r.card_id: r.reason for r in P.payload_quarantine(docs).collect()} == expected
+    assert {r.card_id for r in P.daily_store_prices(docs).collect()} == {"good", "spaced"}
+    assert {r.card_id for r in P.readable_payloads(docs).collect()} == {"good", "spaced"}
+    assert P.parse_payloads(docs).agg(P.count_unparseable()).first()[0] == sum(r != "not_object" for r in expected.values())

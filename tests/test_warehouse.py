@@ -103,10 +103,38 @@ def test_refresh_is_idempotent_and_keeps_old_tables(spark, scratch):
     with pytest.raises(W.ValidationFailed) as failed:
         W.refresh_warehouse(spark, bad_sets, bad_docs, target, "run2")
     assert failed.value.report["violations"] == 1
-    assert W.current_version(spark, target) == "run1"
+    assert W.current_version(spark, target).startswith("run1-")
     assert sorted(map(tuple, W.read_current_warehouse(spark, target).card_price.collect())) == before
 
 
+def test_refresh_job_never_touches_published_tables(spark, scratch):
+    from cardlake import jobs, session
+    data = f"{scratch}/data"
+
+    def deliver(sets, prices):
+        sets_df, docs = inputs(spark, sets, prices)
+        sets_df.write.mode("overwrite").parquet(f"{data}/card_sets.parquet")
+        docs.write.mode("overwrite").parquet(f"{data}/price_docs.parquet")
+
+    spark.conf.set(session.WAREHOUSE_CONF, f"{scratch}/warehouse")
+    try:
+        deliver([("AAAA", 0, [card("a", "Good")])], [("a", quote("2026-01-01", 1.0))])
+        assert jobs.refresh_warehouse(spark, data).first().violations == 0
+        target = session.warehouse_root(spark, "refresh")
+        deliver([("AAAA", 0, [card("b", "y" * 200)])], [("b", quote("2026-01-01", 2.0))])
+        assert jobs.refresh_warehouse(spark, data).first().violations == 1
+        assert [r.name for r in W.read_current_warehouse(spark, target).card.collect()] == ["Good"]
+        # Tables of different jobs lie in folders of their own.
+        jobs.build_warehouse(spark, data)
+        jobs.build_card_table(spark, data)
+        jobs.build_card_price_table(spark, data)
+        assert [r.name for r in W.read_current_warehouse(spark, target).card.collect()] == ["Good"]
+        roots = {session.warehouse_root(spark, name) for name in ("refresh", "warehouse", "card_price", "feed_card_price")}
+        assert len(roots) == 4
+    finally:
+        spark.conf.unset(session.WAREHOUSE_CONF)
+
+
 def test_volatility_examples(spark):
     mana = spark.createDataFrame([("a", "W", "W", 1, "", 1), ("b", "W,U,B,R", "", 4, "", 4),
                                   ("c", "B, G,R,U", "", 4, "", 4), ("d", None, None, 0, "", 0)], schemas.CARD_MANA_TABLE)
