@@ -103,11 +103,12 @@ def reshard(docs: DataFrame, old_shards: int = 32, new_shards: int = 40) -> Data
 def rewrite_changed(docs: DataFrame, assigned: DataFrame, spark: SparkSession) -> str:
     """Write the shards whose contents changed, one folder each, and return their parent folder.
 
-    A shard is left as it is when it gains and loses nothing.
+    A shard is left as it is when it gains and loses nothing.  Columns of
+    ``docs`` called ``shard`` or ``slot`` are replaced by the new places.
     """
     gone = assigned.where("old_shard <> shard")
     changed = gone.select("shard").union(gone.select("old_shard")).distinct()
     path = work_dir(spark, "shards")
-    (docs.join(assigned.join(changed, "shard").select(F.col("doc_id").alias("_doc"), "shard", "slot"), F.col("doc_id") == F.col("_doc"))
+    (docs.drop("shard", "slot").join(assigned.join(changed, "shard").select(F.col("doc_id").alias("_doc"), "shard", "slot"), F.col("doc_id") == F.col("_doc"))
      .drop("_doc").repartition("shard", spread_key(F.col("slot"), 16)).write.partitionBy("shard").parquet(path))
     return path

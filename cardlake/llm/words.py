@@ -58,9 +58,10 @@ def find_words(texts: Iterable[str], lower: bool = False) -> Words:
     # Each byte times a key for its place in the word, summed by word.
     at = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
     value = (data[~space].astype(np.uint64) + np.uint64(1)) * PLACES[at & (len(PLACES) - 1)]
-    # Places repeat after 4,096 bytes; mixing in the turn keeps longer words apart.
+    # Places repeat after 4,096 bytes; from there on the turn is mixed in.
     if length.max() > len(PLACES):
-        value = mixed(value + (at >> 12).astype(np.uint64))
+        far = at >= len(PLACES)
+        value[far] = mixed(value[far] + (at[far] // len(PLACES)).astype(np.uint64))
     hashes = mixed(np.add.reduceat(value, np.cumsum(length) - length) + length.astype(np.uint64))
     return Words(data, start, end, hashes, np.concatenate(([0], np.searchsorted(start, text_end))), text_end)
 
