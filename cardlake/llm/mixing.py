@@ -135,13 +135,14 @@ def drawn_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: in
               .withColumn("_first", F.coalesce(F.sum("_count").over(
                   Window.partitionBy("rank").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     # Chance may draw a few slots beyond what a source may give at most; those stay empty.
-    slots = (counts.withColumn("_last", F.least(F.col("_first") + F.col("_count"), F.greatest("_most", F.lit(1))) - 1)
+    slots = (staged(counts, "mix-counts").repartition("rank", "shard").withColumn("_last", F.least(F.col("_first") + F.col("_count"), F.greatest("_most", F.lit(1))) - 1)
              .where("_last >= _first")
              .withColumn("_slot", F.explode(F.sequence("_first", "_last")))
              .withColumn("pass", F.floor(F.col("_slot") / F.col("_blocks"))))
-    return slots.where("pass < 2").select(
+    # Written, so that the join with blocks is planned by the true number of slots.
+    return staged(slots.where("pass < 2").select(
         "shard", "rank", "pass",
-        permuted(F.col("_slot") % F.col("_blocks"), F.col("_blocks"), F.col("rank"), F.col("pass"), F.lit(seed)).alias("block"))
+        permuted(F.col("_slot") % F.col("_blocks"), F.col("_blocks"), F.col("rank"), F.col("pass"), F.lit(seed)).alias("block")), "mix-slots")
 
 
 def mix_plan(docs: DataFrame, block_words: int = 64, shard_slots: int = 1 << 16, seed: int = 17) -> DataFrame:
