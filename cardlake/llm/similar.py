@@ -90,7 +90,22 @@ def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def ask_group(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-    """Links between the sets of a group and the sets that ask it."""
+    """Links between the sets of a group and the sets that ask it.
+
+    A link is reported only if it joins what earlier ones left apart; the others
+    would not change any class.
+    """
+    root: dict[int, int] = {}
+
+    def joins(a: int, b: int) -> bool:
+        ends = []
+        for node in (a, b):
+            while root.setdefault(node, node) != node:
+                root[node] = node = root[root[node]]
+            ends.append(node)
+        root[ends[0]] = ends[1]
+        return ends[0] != ends[1]
+
     sets = [np.frombuffer(s, np.uint64) for s in members["shingles"]]
     links: list[tuple[int, int]] = []
     if sets and len(asking):
@@ -108,7 +123,7 @@ def ask_group(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
             times = held_by[at]
             rows = np.repeat(begin[at] - np.cumsum(times) + times, times) + np.arange(times.sum())
             shared = np.bincount(holder[rows], minlength=len(sets))
-            links += [(set_id, other) for other in ids[100 * shared >= LEAST * (sizes + len(query) - shared)] if other != set_id]
+            links += [(set_id, other) for other in ids[100 * shared >= LEAST * (sizes + len(query) - shared)].tolist() if joins(set_id, other)]
     return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
