@@ -135,7 +135,9 @@ def drawn_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: in
               .withColumn("_first", F.coalesce(F.sum("_count").over(
                   Window.partitionBy("rank").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     # Chance may draw a few slots beyond what a source may give at most; those stay empty.
-    slots = (staged(counts, "mix-counts").repartition("rank", "shard").withColumn("_last", F.least(F.col("_first") + F.col("_count"), F.greatest("_most", F.lit(1))) - 1)
+    # A fixed number of partitions: few rows make many slots, which the planner cannot foresee.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = (staged(counts, "mix-counts").repartition(tasks, "rank", "shard").withColumn("_last", F.least(F.col("_first") + F.col("_count"), F.greatest("_most", F.lit(1))) - 1)
              .where("_last >= _first")
              .withColumn("_slot", F.explode(F.sequence("_first", "_last")))
              .withColumn("pass", F.floor(F.col("_slot") / F.col("_blocks"))))
