@@ -153,7 +153,10 @@ def fit_field(x: np.ndarray, first: np.ndarray, labels: np.ndarray, steps: int =
 
 def fit(texts: list[str], labels: list[int]) -> Model:
     """Fit the field and the document score to labelled texts; both labels must occur."""
-    lines, y = line_features(texts), np.array(labels, float)
+    # Slice by slice, so that arrays over all characters are never held at once.
+    parts, y = [line_features(texts[s]) for s in in_slices(texts)], np.array(labels, float)
+    counts = np.concatenate([np.diff(part.first) for part in parts])
+    lines = Lines(np.vstack([part.x for part in parts]), np.concatenate([part.weight for part in parts]), np.concatenate(([0], np.cumsum(counts))))
     x, per_line = with_neighbours(lines), np.repeat(y, np.diff(lines.first))
     alone = x[:, :FEATURES]
     # A first look at each line by itself tells the bad lines of bad documents from the others.
