@@ -202,9 +202,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # Where sets of different classes share a key, they ask each other's groups; of two groups, the sets of one ask.
     mixed_keys = found.groupBy("key").agg(F.min("class").alias("_a"), F.max("class").alias("_b")).where("_a < _b").select("key")
     open_keys = staged(found.join(mixed_keys, "key"), "similar-open")
-    held = open_keys.groupBy("key", F.col("group").alias("other")).agg(F.min("class").alias("_a"), F.max("class").alias("_b"))
-    asking = (open_keys.join(held, "key").where((F.col("other") >= F.col("group")) & ((F.col("_a") != F.col("class")) | (F.col("_b") != F.col("class"))))
-              .select(F.col("other").alias("group"), "set_id").distinct())
+    held = open_keys.groupBy("key", "group").agg(F.min("class").alias("_a"), F.max("class").alias("_b"))
+    others = held.select("key", F.col("group").alias("other"), F.col("_a").alias("_c"), F.col("_b").alias("_d"))
+    pairs = (held.join(others, "key").where((F.col("other") >= F.col("group")) & (F.least("_a", "_c") < F.greatest("_b", "_d")))
+             .select("group", "other").distinct())
+    asking = open_keys.select("group", "set_id").distinct().join(pairs, "group").select(F.col("other").alias("group"), "set_id")
     links = staged(first_links.union(links_into_groups(grouped, staged(asking, "similar-asking"), sets)), "similar-links")
 
     by_set = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("_least"))
