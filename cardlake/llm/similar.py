@@ -8,8 +8,10 @@ the members that hold it.  A set asks only the groups it may link into: if it sh
 stays closed.
 
 Sets that may be similar are found by MinHash: each set has 48 keys made of five
-minima, and similar sets share a key.  A pair right at 0.8 shares none with a
-probability of 5 in a billion, more similar pairs with less.  Each set first
+minima, and similar sets share a key.  Most sets share none and are done.  The
+others get 104 stricter keys of eight minima, which sets that merely have a
+passage in common seldom share.  With either kind, a pair right at 0.8 shares no
+key with a probability of 5 in a billion, more similar pairs with less.  Each set first
 asks the smallest set it shares a key with, which connects most copies at the
 cost of one comparison each.  Only where sets that are still in different classes
 share a key do they ask the groups under that key, so a family of thousands of
@@ -31,7 +33,7 @@ from cardlake.llm.words import find_words, in_slices, keys, mixed
 
 SHINGLE = 5
 LEAST = 80  # Per cent of the union that two sets must share.
-BANDS, MINIMA = 48, 5
+LOOSE, STRICT = (48, 5), (104, 8)  # Keys of a set, and minima in each.
 GROUP_SETS, ASKING_SETS = 256, 512  # About so many sets in a group, and asking it in one task at a time.
 
 
@@ -55,20 +57,27 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.zeros(0, np.uint64), *out]), np.array(first)
 
 
+def min_keys(found: np.ndarray, starts: np.ndarray, bands: int, minima: int) -> np.ndarray:
+    """One row of MinHash keys for each set; sets lie end to end in ``found`` and none is empty."""
+    out = np.zeros((len(starts), bands), np.uint64)
+    if len(starts):
+        for i, key in enumerate(keys(bands * minima, 3)):
+            least = np.minimum.reduceat((found ^ (key >> np.uint64(7))) * key, starts)
+            out[:, i // minima] = mixed(out[:, i // minima] + least + np.uint64(i))
+    return out.view(np.int64)
+
+
 def sketch(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Sizes, identities and MinHash keys of the texts' shingle sets (no keys for empty sets)."""
     found, first = shingles(texts)
     sizes = np.diff(first)
     full = np.flatnonzero(sizes)
-    identity, bands = np.zeros(len(texts), np.uint64), np.zeros((len(full), BANDS), np.uint64)
+    identity = np.zeros(len(texts), np.uint64)
     if len(full):
         starts = first[full]
         identity[full] = mixed(np.add.reduceat(mixed(found), starts) + sizes[full].astype(np.uint64))
-        for i, key in enumerate(keys(BANDS * MINIMA, 3)):
-            least = np.minimum.reduceat((found ^ (key >> np.uint64(7))) * key, starts)
-            bands[:, i // MINIMA] = mixed(bands[:, i // MINIMA] + least + np.uint64(i))
     keyed: list[np.ndarray] = [np.zeros(0, np.int64)] * len(texts)
-    for i, row in zip(full.tolist(), bands.view(np.int64)):
+    for i, row in zip(full.tolist(), min_keys(found, first[full], *LOOSE)):
         keyed[i] = row
     return sizes, identity.view(np.int64), keyed
 
@@ -86,7 +95,8 @@ def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, ids = batch["text"].tolist(), batch["set_id"].to_numpy()
         for s in in_slices(texts):
             found, first = shingles(texts[s])
-            yield pd.DataFrame({"set_id": ids[s], "shingles": [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]})
+            yield pd.DataFrame({"set_id": ids[s], "shingles": [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])],
+                                "bands": list(min_keys(found, first[:-1], *STRICT))})
 
 
 def ask_group(members: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
@@ -171,6 +181,13 @@ def classes(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("class")).union(edges.select("b", "b").distinct())
 
 
+def under_shared_keys(sets: DataFrame) -> DataFrame:
+    """A row for each key that a set shares with others, with ``key`` in place of ``bands``, and ``first``, the smallest set there."""
+    keyed = sets.withColumn("key", F.explode("bands")).drop("bands")
+    shared = keyed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("_last")).where("first < _last")
+    return keyed.join(shared.select("key", "first"), "key")
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
 
@@ -183,31 +200,34 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sketched = staged(texts.mapInPandas(sketch_documents, "doc_id long, n_shingles long, set_id long, bands array<long>"), "similar-sketches")
     distinct = (sketched.where("n_shingles > 0").groupBy("set_id")
                 .agg(F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands")))
-    keyed = distinct.select("set_id", "doc_id", F.explode("bands").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("_last")).where("first < _last")
-    # Every set with company: the key it shares and the smallest set under that key.
-    near = staged(keyed.join(shared.select("key", "first"), "key"), "similar-keys")
-    homes = near.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("first").alias("home"))
-    sets = staged(texts.join(homes.select("doc_id", "set_id"), "doc_id").select("set_id", "text")
-                  .mapInPandas(list_shingles, "set_id long, shingles binary").dropDuplicates(["set_id"]), "similar-sets")
+    company = under_shared_keys(distinct).groupBy("set_id").agg(F.any_value("doc_id").alias("doc_id"))
+    listed = staged(texts.join(company, "doc_id").select("set_id", "text")
+                    .mapInPandas(list_shingles, "set_id long, shingles binary, bands array<long>").dropDuplicates(["set_id"]), "similar-sets")
+    sets = listed.select("set_id", "shingles")
+    near = staged(under_shared_keys(listed.drop("shingles")), "similar-keys")
+    homes = near.groupBy("set_id").agg(F.min("first").alias("home"))
 
     asking = homes.where("home <> set_id").select(F.col("home").alias("group"), "set_id")
     first_links = staged(links_into_groups(asking.select("group", F.col("group").alias("set_id")).distinct(), asking, sets), "similar-links")
-    # Sets with the same home are similar, so they form groups.
-    parts = homes.groupBy("home").agg(F.ceil(F.count("*") / GROUP_SETS).alias("parts"))
-    grouped = staged(homes.join(parts, "home").select("set_id", F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("parts"))).alias("group")), "similar-groups")
+    # Sets whose homes have the same home are similar, so they form groups.
+    far = homes.join(homes.select(F.col("set_id").alias("home"), F.col("home").alias("far")), "home").select("set_id", "far")
+    parts = far.groupBy("far").agg(F.count("*").alias("_sets")).withColumn("parts", F.ceil(F.col("_sets") / GROUP_SETS))
+    grouped = staged(far.join(parts, "far").select(
+        "set_id", F.xxhash64("far", F.pmod(F.xxhash64("set_id"), F.col("parts"))).alias("group"),
+        (F.col("_sets") / F.col("parts")).alias("size")), "similar-groups")
     found = staged(near.select("set_id", "key").join(grouped, "set_id").join(classes(first_links).withColumnRenamed("node", "set_id"), "set_id", "left")
                    .withColumn("class", F.coalesce("class", "set_id")), "similar-classes")
 
-    # Where sets of different classes share a key, they ask each other's groups; of two groups, the sets of one ask.
+    # Where sets of different classes share a key, they ask each other's groups; of two groups, the sets of the smaller ask.
     mixed_keys = found.groupBy("key").agg(F.min("class").alias("_a"), F.max("class").alias("_b")).where("_a < _b").select("key")
     open_keys = staged(found.join(mixed_keys, "key"), "similar-open")
-    held = open_keys.groupBy("key", "group").agg(F.min("class").alias("_a"), F.max("class").alias("_b"))
-    others = held.select("key", F.col("group").alias("other"), F.col("_a").alias("_c"), F.col("_b").alias("_d"))
-    pairs = (held.join(others, "key").where((F.col("other") >= F.col("group")) & (F.least("_a", "_c") < F.greatest("_b", "_d")))
+    held = open_keys.groupBy("key", "group").agg(F.min("class").alias("_a"), F.max("class").alias("_b"), F.max("size").alias("_size"))
+    others = held.select("key", F.col("group").alias("other"), F.col("_a").alias("_c"), F.col("_b").alias("_d"), F.col("_size").alias("_other"))
+    pairs = (held.join(others, "key")
+             .where((F.struct("_other", "other") >= F.struct("_size", "group")) & (F.least("_a", "_c") < F.greatest("_b", "_d")))
              .select("group", "other").distinct())
     asking = open_keys.select("group", "set_id").distinct().join(pairs, "group").select(F.col("other").alias("group"), "set_id")
-    links = staged(first_links.union(links_into_groups(grouped, staged(asking, "similar-asking"), sets)), "similar-links")
+    links = staged(first_links.union(links_into_groups(grouped.drop("size"), staged(asking, "similar-asking"), sets)), "similar-links")
 
     by_set = sketched.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("_least"))
     joined = by_set.join(classes(links).withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("class", F.coalesce("class", "set_id"))
