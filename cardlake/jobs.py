@@ -418,7 +418,7 @@ def _closes_stream(spark: SparkSession, data_dir: str, name: str, derive_prices:
 def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     from cardlake.streaming import feed as SF
     tables = _closes_stream(spark, data_dir, "stream_daily_close", derive_prices=False)
-    return SF.current_closes(spark, tables).select(*K.SERIES_KEYS, "close", "quotes", "last_quoted_at")
+    return SF.current_closes(spark, tables, Inputs(spark, data_dir).printings()).select(*K.SERIES_KEYS, "close", "quotes", "last_quoted_at")
 
 
 def stream_card_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,13 +50,13 @@ def test_feed_streams_survive_restart(spark, data_root, scratch):
         if i == 1:
             forget_last_commit(tables.checkpoint("daily_close"))
             SF.closes(spark, tables, printings)
-        counts.append(SF.current_closes(spark, tables).count())
+        counts.append(SF.current_closes(spark, tables, printings).count())
 
     feed = FP.Feed(ticks, printings)
     deduped = spark.read.parquet(tables.table("ticks_dedup"))
     assert deduped.count() == deduped.select("tick_id").distinct().count() == feed.deduped().count()
     expected_close = feed.close()
-    got_close = SF.current_closes(spark, tables).select(*expected_close.columns)
+    got_close = SF.current_closes(spark, tables, printings).select(*expected_close.columns)
     assert counts[0] < counts[1] < counts[2]
     assert rows(got_close) == rows(expected_close)
     assert rows(SF.current_card_prices(spark, tables)) == rows(feed.card_prices())
@@ -67,6 +67,23 @@ def test_feed_streams_survive_restart(spark, data_root, scratch):
         assert g[:2] == e[:2] and g[3] == e[3] and abs(g[2] - e[2]) < 1e-9
 
 
+def test_quotes_count_once_their_card_is_known(spark, data_root, scratch):
+    ticks = S.read_price_ticks(spark, os.path.join(data_root, "odd", "price_ticks.parquet"))
+    printings = C.flatten_cards(S.read_card_sets(spark, os.path.join(data_root, "odd", "card_sets.parquet")))
+    middle = printings.agg(F.percentile_approx("set_pos", 0.5)).first()[0]
+    earlier = printings.where(F.col("set_pos") < middle)
+    incoming = f"{scratch}/incoming"
+    tables = SF.FeedTables(f"{scratch}/late-cards")
+    for part, known in zip(split_files(ticks, f"{scratch}/split", "received_at", parts=2), (earlier, printings)):
+        spark.read.parquet(part).write.mode("append").parquet(incoming)
+        SF.dedup(spark, incoming, tables)
+        SF.closes(spark, tables, known)
+    feed = FP.Feed(ticks, printings)
+    assert FP.Feed(ticks, earlier).card_prices().count() < feed.card_prices().count()
+    assert rows(SF.current_closes(spark, tables, printings).select(*feed.close().columns)) == rows(feed.close())
+    assert rows(SF.current_card_prices(spark, tables)) == rows(feed.card_prices())
+
+
 def test_hourly_counts_stream(spark, data_root, scratch):
     ticks = S.read_price_ticks(spark, os.path.join(data_root, "odd", "price_ticks.parquet"))
     incoming = f"{scratch}/incoming"
