@@ -1,7 +1,7 @@
 """Published queries: one function per query, each taking ``(spark, data_dir)``.
 
-``data_dir`` holds the raw tables ``card_sets.parquet``, ``price_docs.parquet``
-and ``price_ticks.parquet``.  Every job reads them whole and returns a
+``data_dir`` holds the raw tables ``card_sets.parquet``, ``price_docs.parquet``,
+``price_ticks.parquet`` and ``currency_rates.parquet``.  Every job reads them whole and returns a
 DataFrame; jobs whose purpose is to write a table write it under the shared
 working folder (see :mod:`cardlake.session`) and return the table read back.
 """
@@ -20,6 +20,7 @@ from cardlake.operators import quality as Q
 from cardlake.operators import ticks as K
 from cardlake.plans import analyses as A
 from cardlake.plans import feed as FP
+from cardlake.plans import price_studies as PS
 from cardlake.plans import warehouse as W
 from cardlake.sources import sinks
 from cardlake.sources import tables as S
@@ -318,6 +319,30 @@ def volatility_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.volatility_outliers(Inputs(spark, data_dir).warehouse(with_prices=True))
 
 
+def power_creep_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.power_creep_evidence(power_creep(spark, data_dir))
+
+
+def card_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PS.card_price_volatility(Inputs(spark, data_dir).warehouse(with_prices=True).card_price)
+
+
+def printing_price_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    return PS.printing_price_range(inputs.printings(), inputs.prices())
+
+
+def characteristic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = Inputs(spark, data_dir)
+    wh = inputs.warehouse(with_prices=True)
+    priced = session.cut_lineage(A.price_by_characteristic(wh).select("card_id", "price"))
+    return PS.characteristic_prices(priced, PS.card_characteristics(wh.kept, inputs.sets))
+
+
+def volatility_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PS.volatility_drivers(Inputs(spark, data_dir).warehouse(with_prices=True))
+
+
 # -- quote feed (batch) ---------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> FP.Feed:
@@ -355,6 +380,11 @@ def cross_store_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.cross_store_spread(_feed(spark, data_dir).close_detail())
 
 
+def store_currency_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    closes = session.cut_lineage(_feed(spark, data_dir).close_detail())
+    return K.closes_in_dollars(closes, S.read_currency_rates(spark, S.table_path(data_dir, "currency_rates")))
+
+
 def buylist_retail_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.buylist_retail_ratio(_feed(spark, data_dir).close())
 

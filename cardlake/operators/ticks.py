@@ -157,6 +157,37 @@ def cross_store_spread(detail: DataFrame) -> DataFrame:
         (F.col("max_close") / F.col("min_close") - 1).alias("spread_ratio"))
 
 
+def daily_rates(rates: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``currency, day, usd_rate`` for each wanted currency and day: the latest rate up to that day.
+
+    Rates that are null or not positive and finite are passed over, and a rate issued
+    again replaces the earlier one.  The window runs over one row per currency and day.
+    """
+    rate = F.col("usd_rate")
+    usable = rates.where((rate > 0) & (rate < float("inf"))).select(
+        "currency", F.col("rate_date").alias("day"), F.struct("rate_id", "usd_rate").alias("_rate"))
+    days = usable.unionByName(wanted.select("currency", "day").withColumn("_wanted", F.lit(True)), allowMissingColumns=True)
+    per_day = days.groupBy("currency", "day").agg(F.max("_rate").alias("_rate"), F.max("_wanted").alias("_wanted"))
+    so_far = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (per_day.select("currency", "day", "_wanted", F.last("_rate.usd_rate", ignorenulls=True).over(so_far).alias("usd_rate"))
+            .where("_wanted").drop("_wanted"))
+
+
+def closes_in_dollars(detail: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each daily close in US dollars, beside the mean over the stores quoting the same card, list, finish and day.
+
+    ``detail`` is read twice, so it should be staged.  The mean's window holds one row per store.
+    """
+    by_day = daily_rates(rates, detail.select("currency", "day").distinct())
+    rate = F.when(F.col("currency") == "USD", F.lit(1.0)).otherwise(F.col("usd_rate"))
+    priced = detail.join(by_day, ["currency", "day"], "left").select(*SERIES_KEYS, "currency", "close", rate.alias("usd_rate"))
+    dollars = priced.withColumn("close_usd", F.col("close") * F.col("usd_rate"))
+    stores = Window.partitionBy("card_id", "price_list", "finish", "day")
+    return dollars.select(
+        "*", F.count("close_usd").over(stores).alias("stores"), F.avg("close_usd").over(stores).alias("mean_usd"),
+    ).withColumn("ratio_to_mean", F.col("close_usd") / F.col("mean_usd"))
+
+
 def buylist_retail_ratio(close: DataFrame) -> DataFrame:
     """Buylist over retail close per card, store and day (normal finish, both lists present)."""
     rows = close.where(F.col("finish") == "normal")

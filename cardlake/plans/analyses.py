@@ -72,6 +72,34 @@ def power_creep_curve(creep: DataFrame, trend: DataFrame) -> DataFrame:
             .select("era", "cmc", (F.col("a2") * x * x + F.col("a1") * x + F.col("a0")).alias("fitted")))
 
 
+def power_creep_evidence(creep: DataFrame, year: int = ERA_SPLIT_YEAR) -> DataFrame:
+    """Welch's t for the newer era's strength at each mana cost, and over all costs together.
+
+    Costs with fewer than two cards in an era are left out.  The row without a
+    cost weighs the others by their cards, so that eras are compared at equal cost.
+    """
+    old, new = F.col("era") == f"pre-{year}", F.col("era") == f"post-{year}"
+    points = F.col("power_points").cast("double")
+    per_cost = creep.groupBy("cmc").agg(
+        F.count_if(old).alias("n_old"), F.count_if(new).alias("n_new"),
+        F.avg(F.when(old, points)).alias("mean_old"), F.avg(F.when(new, points)).alias("mean_new"),
+        F.var_samp(F.when(old, points)).alias("_v_old"), F.var_samp(F.when(new, points)).alias("_v_new"),
+    ).where((F.col("n_old") >= 2) & (F.col("n_new") >= 2))
+    error = F.sqrt(F.col("_v_old") / F.col("n_old") + F.col("_v_new") / F.col("n_new"))
+    per_cost = per_cost.select("cmc", "n_old", "n_new", "mean_old", "mean_new", error.alias("std_error"))
+    cards = F.col("n_old") + F.col("n_new")
+    overall = per_cost.agg(
+        F.sum("n_old").alias("n_old"), F.sum("n_new").alias("n_new"),
+        (F.sum(cards * F.col("mean_old")) / F.sum(cards)).alias("mean_old"),
+        (F.sum(cards * F.col("mean_new")) / F.sum(cards)).alias("mean_new"),
+        (F.sqrt(F.sum(F.pow(cards * F.col("std_error"), F.lit(2)))) / F.sum(cards)).alias("std_error"),
+    ).where(F.col("n_old").isNotNull()).withColumn("cmc", F.lit(None).cast("int"))
+    difference = F.col("mean_new") - F.col("mean_old")
+    return per_cost.unionByName(overall).select(
+        "cmc", "n_old", "n_new", "mean_old", "mean_new", difference.alias("difference"), "std_error",
+        F.when(F.col("std_error") > 0, difference / F.col("std_error")).alias("t"))
+
+
 def complexity_creep(catalog: DataFrame) -> DataFrame:
     """Rules-text length of every catalog card against its print year."""
     return catalog.select("card_id", X.print_year("print_date").alias("year"),

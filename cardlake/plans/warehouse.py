@@ -178,6 +178,14 @@ def build_warehouse(spark: SparkSession, sets: DataFrame, docs: DataFrame, targe
     return counts_frame(spark, counts)
 
 
+def card_price_totals(wh: Warehouse) -> DataFrame:
+    """One row per card with its mana cost and the count and sum of its price rows, to compare loads."""
+    sums = wh.card_price.groupBy("card_id").agg(F.count(F.lit(1)).alias("_rows"), F.sum("price").alias("price_sum"))
+    return (wh.card.join(wh.card_mana.select("card_id", "cmc"), "card_id").join(sums, "card_id", "left")
+            .select("card_id", "name", "print_date", "cmc", F.coalesce("_rows", F.lit(0)).alias("price_rows"),
+                    F.col("price_sum").cast("decimal(18,2)").alias("price_sum")))
+
+
 PUBLISH_LOG = "_published"
 
 

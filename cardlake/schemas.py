@@ -63,6 +63,13 @@ PRICE_TICKS = T.StructType([
     T.StructField("received_at", T.TimestampType(), False),
 ])
 
+CURRENCY_RATES = T.StructType([
+    T.StructField("rate_id", T.LongType(), False),
+    T.StructField("currency", T.StringType(), False),
+    T.StructField("rate_date", T.DateType(), False),
+    T.StructField("usd_rate", T.DoubleType()),
+])
+
 # A date -> price series.  Prices are read as text so that quoted numbers
 # ("2.50") survive; they are cast after the series is exploded.
 SERIES = T.MapType(T.StringType(), T.StringType())

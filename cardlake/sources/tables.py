@@ -1,12 +1,13 @@
 """Readers for the raw inputs, with declared schemas.
 
-Two layouts are accepted for each document:
+Three layouts are accepted for each document:
 
 * tables, one row per set (``card_sets``) or per card id (``price_docs``),
   stored as Parquet; this is the layout for large inputs because every file
   splits into many tasks;
 * the original single-object JSON envelope ``{"data": {...}}``, in one or
-  many files, which is unwrapped straight after the read.
+  many files, which is unwrapped straight after the read;
+* JSON Lines, one object per set or card id, which splits like the tables.
 """
 
 from __future__ import annotations
@@ -46,6 +47,22 @@ def read_price_ticks(spark: SparkSession, path: str, partitions: int | None = No
     return spread(spark.read.schema(schemas.PRICE_TICKS).parquet(path), partitions)
 
 
+def read_currency_rates(spark: SparkSession, path: str) -> DataFrame:
+    """Daily currency rates, corrections included."""
+    return spark.read.schema(schemas.CURRENCY_RATES).parquet(path)
+
+
+def read_card_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The card document as JSON Lines: one object per set with the fields of the table."""
+    return spark.read.schema(schemas.CARD_SETS).json(path)
+
+
+def read_price_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The price document as JSON Lines: ``{"card_id": ..., "prices": {...}}`` per card id."""
+    lines = spark.read.schema("card_id string, prices string").json(path)
+    return lines.select("card_id", F.col("prices").alias("payload"))
+
+
 def read_card_document(spark: SparkSession, path: str) -> DataFrame:
     """The original card JSON envelope (``{"data": {SET: {"cards": [...]}}}``) as one row per set.
 
