@@ -5,17 +5,21 @@ transport network: keeping a byte where it is costs nothing, moving it costs
 one.  A minimum-cost flow says how many bytes go from each old shard to each
 new one.  Every old shard then keeps a first stretch of its documents and gives
 away the following ones; large documents come first, so the cuts fall among
-small ones and sizes come out near equal.
+small ones and sizes come out near equal.  Shards whose contents change are then
+written anew.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.llm.common import running_start, spread_key, staged
 from cardlake.session import work_dir
 
+# What orders the documents of an old shard; the first three cut it into short runs.
+PLACE = ["_class", "_texts", "_docs", "_text", "_id"]
+
 
 def cheapest_flow(supply: dict[int, int], capacity: dict[int, int]) -> dict[tuple[int, int], int]:
     """Units to send from each supplier to each receiver at least total cost.
@@ -69,46 +73,84 @@ def stretches(flow: dict[tuple[int, int], int]) -> list[tuple[int, int, int, int
     return out
 
 
-def reshard(docs: DataFrame, old_shards: int = 32, new_shards: int = 40) -> DataFrame:
-    """Assign every document to one of ``new_shards`` shards of near equal bytes.
+def with_places(docs: DataFrame, old_shards: int) -> DataFrame:
+    """Add each row's size, its old shard and its place there, all from ``doc_id`` and ``text``, which may be null or repeat."""
+    text, doc_id = F.coalesce(F.col("text"), F.lit("")), F.col("doc_id").cast("long")
+    return (docs.withColumn("_size", (F.octet_length(text) + 16).cast("long"))
+            .withColumn("_text", F.xxhash64(text)).withColumn("_id", F.xxhash64(doc_id))
+            .withColumn("_old", F.pmod("_text", F.lit(old_shards)).cast("int"))
+            .withColumn("_class", -F.floor(F.log2("_size")).cast("int"))
+            .withColumn("_texts", spread_key(F.col("_text"), 64)).withColumn("_docs", spread_key(doc_id, 64)))
 
-    The old layout places documents by a hash of their text in ``old_shards``
-    shards, so equal texts start side by side and are parted only where a cut
-    falls among them.  Columns: ``doc_id``, ``size`` (UTF-8 bytes plus 16 for
-    the row; a null text has none), ``text_crc32``, ``old_shard``, ``shard`` and
-    ``slot`` (place in the shard, gapless from 0).
-    """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    sized = staged(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.xxhash64(text).alias("_text"))
-        .withColumn("old_shard", F.pmod("_text", F.lit(old_shards)).cast("int")), "shard-sizes")
-    supply = {r["old_shard"]: r["bytes"] for r in sized.groupBy("old_shard").agg(F.sum("size").alias("bytes")).collect()}
+
+def plan_cuts(docs: DataFrame, old_shards: int, new_shards: int) -> list[tuple]:
+    """Where to cut the old shards: (old shard, new shard, first place, end place or None)."""
+    sized = staged(with_places(docs, old_shards).select("_old", "_size", *PLACE), "shard-sizes")
+    supply = {r["_old"]: r["bytes"] for r in sized.groupBy("_old").agg(F.sum("_size").alias("bytes")).collect()}
     total = sum(supply.values())
     capacity = {j: total * (j + 1) // new_shards - total * j // new_shards for j in range(new_shards)}
     plan = sized.sparkSession.createDataFrame(
-        stretches(cheapest_flow(supply, capacity)), "old_shard int, shard int, _from long, _to long")
-    placed = running_start(
-        sized.withColumn("_class", -F.floor(F.log2("size")).cast("int"))
-        .withColumn("_texts", spread_key(F.col("_text"), 64)).withColumn("_docs", spread_key(F.col("doc_id"), 64)),
-        "old_shard", ["_class", "_texts", "_docs"], ["_text", "doc_id"], "size", "_start")
+        stretches(cheapest_flow(supply, capacity)), "_old int, shard int, _from long, _to long")
+    placed = running_start(sized, "_old", PLACE[:3], PLACE[3:], "_size", "_start")
     # A document goes where its middle byte goes; the plan has at most one row per pair of shards.
-    middle = placed["_start"] + F.floor(placed["size"] / 2)
-    moved = (placed.join(F.broadcast(plan), (placed["old_shard"] == plan["old_shard"]) & (middle >= plan["_from"]) & (middle < plan["_to"]))
-             .select("doc_id", "size", "text_crc32", placed["old_shard"], "shard", F.lit(1).alias("_one"),
-                     F.pmod(F.xxhash64("doc_id"), F.lit(1024)).alias("_run")))
-    return running_start(moved, "shard", ["_run"], ["doc_id"], "_one", "slot").drop("_one", "_run")
+    middle = placed["_start"] + F.floor(placed["_size"] / 2)
+    firsts = sorted(
+        (r["_old"], r["_from"], r["shard"], tuple(r["first"]))
+        for r in placed.join(F.broadcast(plan), (placed["_old"] == plan["_old"]) & (middle >= plan["_from"]) & (middle < plan["_to"]))
+        .groupBy(placed["_old"], "_from", "shard").agg(F.min(F.struct(*PLACE)).alias("first")).collect())
+    return [(old, shard, first, after[3] if after and after[0] == old else None)
+            for (old, _, shard, first), after in zip(firsts, [*firsts[1:], None])]
+
+
+def assign(docs: DataFrame, cuts: list[tuple], old_shards: int) -> DataFrame:
+    """Every row of ``docs`` once, with its new ``shard`` in place of any column of that name."""
+    place = "struct<" + ",".join(f"{name}:{kind}" for name, kind in zip(PLACE, ("int", "int", "int", "long", "long"))) + ">"
+    plan = F.broadcast(docs.sparkSession.createDataFrame(cuts, f"_from_shard int, shard int, _first {place}, _end {place}"))
+    here = F.struct(*PLACE)
+    return with_places(docs.drop("shard"), old_shards).join(
+        plan, (F.col("_old") == F.col("_from_shard")) & (here >= F.col("_first")) & (F.col("_end").isNull() | (here < F.col("_end"))))
 
 
-def rewrite_changed(docs: DataFrame, assigned: DataFrame, spark: SparkSession) -> str:
-    """Write the shards whose contents changed, one folder each, and return their parent folder.
+def write_shards(assigned: DataFrame, columns: list[str]) -> DataFrame:
+    """Write one folder per shard and return the written table; rows are in order through the files of a shard."""
+    order = ["shard", "_id", "_text"]
+    rows = assigned.repartitionByRange(*order).sortWithinPartitions(*order).select(*columns, "shard")
+    path = work_dir(assigned.sparkSession, "shards")
+    rows.write.partitionBy("shard").parquet(path)
+    return assigned.sparkSession.read.schema(rows.schema).parquet(path)
 
-    A shard is left as it is when it gains and loses nothing.  Columns of
-    ``docs`` called ``shard`` or ``slot`` are replaced by the new places.
+
+def with_slots(written: DataFrame) -> DataFrame:
+    """Add ``slot``, the place of each row in the files of its shard."""
+    rows = written.withColumn("_file", F.col("_metadata.file_name")).withColumn("_row", F.col("_metadata.row_index"))
+    earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = (rows.groupBy("shard", "_file").agg(F.count("*").alias("_rows"))
+             .select("shard", "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")))
+    return rows.join(F.broadcast(files), ["shard", "_file"]).withColumn("slot", F.col("_before") + F.col("_row"))
+
+
+def reshard(docs: DataFrame, old_shards: int = 32, new_shards: int = 40) -> DataFrame:
+    """Move documents to ``new_shards`` shards of near equal bytes and say what stands where.
+
+    The old layout places documents by a hash of their text in ``old_shards``
+    shards, so equal texts start side by side and are parted only where a cut
+    falls among them; rows that share both ``doc_id`` and text stay together.
+    Shards that gain or lose documents are written with all columns of ``docs``,
+    and their rows here come from those files; the others are left as they are.
+    Columns: ``doc_id``, ``size`` (UTF-8 bytes plus 16 for the row; a null text
+    has none), ``text_crc32``, ``old_shard``, ``shard`` and ``slot`` (place in
+    the shard, gapless from 0).
     """
-    gone = assigned.where("old_shard <> shard")
-    changed = gone.select("shard").union(gone.select("old_shard")).distinct()
-    path = work_dir(spark, "shards")
-    (docs.drop("shard", "slot").join(assigned.join(changed, "shard").select(F.col("doc_id").alias("_doc"), "shard", "slot"), F.col("doc_id") == F.col("_doc"))
-     .drop("_doc").repartition("shard", spread_key(F.col("slot"), 16)).write.partitionBy("shard").parquet(path))
-    return path
+    cuts = plan_cuts(docs, old_shards, new_shards)
+    assigned = assign(docs, cuts, old_shards)
+    changed = {shard for old, new, *_ in cuts if old != new for shard in (old, new)}
+    kept = {new for _, new, *_ in cuts} - changed
+    text = F.coalesce(F.col("text"), F.lit(""))
+    shown = [F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"),
+             F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), F.pmod(F.xxhash64(text), F.lit(old_shards)).cast("int").alias("old_shard"), "shard"]
+    moved = assigned.where(~F.col("shard").isin(*kept)) if kept else assigned
+    out = with_slots(write_shards(moved, [c for c in docs.columns if c != "shard"])).select(*shown, "slot")
+    if kept:
+        same = assigned.where(F.col("shard").isin(*kept)).select(*shown, "_id", "_text", F.lit(1).alias("_one"), spread_key(F.col("_id"), 1024).alias("_run"))
+        out = out.unionByName(running_start(same, "shard", ["_run"], ["_id", "_text"], "_one", "slot").select(out.columns))
+    return out
