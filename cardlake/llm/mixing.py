@@ -1,8 +1,9 @@
-"""Mix sources of text to target weights, in blocks of a fixed number of words.
+"""Mix sources of text to target weights, in blocks of words.
 
 The words of each source, in a pseudorandom order of its documents, are cut
-into blocks of ``block_words``.  The output is made of shards of
-``shard_slots`` slots.  For each shard the number of slots of every source is
+into blocks of ``block_words``, or shorter ones where a source would have fewer
+than ``LEAST_BLOCKS``, so that small sources meet their targets too.  The output
+is made of shards of ``shard_slots`` slots.  For each shard the number of slots of every source is
 drawn at random around its weight: whole expected slots are granted, and the
 rest of the shard is drawn from a multinomial distribution over the remaining
 fractions.  A source's slots are numbered through all shards and mapped to its
@@ -26,6 +27,8 @@ from cardlake.llm.common import WORD, running_start, spread_key, staged
 WEIGHTS = (3, 1, 2)
 # Runs that a source's documents are cut into for running totals.
 RUNS = 4096
+# Blocks that a source is cut into at least, if it has as many words.
+LEAST_BLOCKS = 32
 # Rounds of the permutation; each swaps about half of the index pairs.
 ROUNDS = 16
 
@@ -84,6 +87,11 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), index.cast("long"), swapped)
 
 
+def block_length(block_words: int) -> Column:
+    """Words in each block of a source of ``source_size`` words; its last block may be shorter."""
+    return F.greatest(F.lit(1), F.least(F.lit(block_words), F.ceil(F.col("source_size") / LEAST_BLOCKS))).cast("long")
+
+
 def mixed_pieces(sized: DataFrame, targets: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
     """The mix as pieces of documents: one row per slot and document in its block.
 
@@ -92,11 +100,12 @@ def mixed_pieces(sized: DataFrame, targets: DataFrame, block_words: int, shard_s
     """
     owned = (sized.where("size > 0").withColumn("_null", F.col("source").isNull())
              .withColumn("source", F.coalesce("source", F.lit("")))
-             .join(targets.select(F.col("source").isNull().alias("_null"), F.coalesce("source", F.lit("")).alias("source"), "rank"),
+             .join(targets.select(F.col("source").isNull().alias("_null"), F.coalesce("source", F.lit("")).alias("source"), "rank",
+                                  block_length(block_words).alias("_length")),
                    ["source", "_null"])
-             .select("rank", "doc_id", "size", F.xxhash64("doc_id", F.lit(seed)).alias("_order"))
+             .select("rank", "_length", "doc_id", "size", F.xxhash64("doc_id", F.lit(seed)).alias("_order"))
              .withColumn("_run", spread_key(F.col("_order"), RUNS)))
-    length = F.lit(block_words)
+    length = F.col("_length")
     blocks = (
         running_start(owned, "rank", ["_run"], ["_order", "doc_id"], "size", "_start")
         .withColumn("block", F.explode(F.sequence(F.floor(F.col("_start") / length), F.floor((F.col("_start") + F.col("size") - 1) / length))))
@@ -111,10 +120,11 @@ def drawn_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: in
     everything = Window.partitionBy()
     ordered = Window.orderBy("rank")
     shares = (targets.where("target > 0")
-              .withColumn("_slots", F.ceil(F.sum("target").over(everything) / block_words))
-              .withColumn("_share", F.col("target") / F.sum("target").over(everything))
-              .withColumn("_blocks", F.ceil(F.col("source_size") / block_words))
-              .withColumn("_most", F.round(2 * F.col("source_size") / block_words).cast("long")))
+              .withColumn("_blocks", F.ceil(F.col("source_size") / block_length(block_words)))
+              # As many slots as blocks of mean length make up the target.
+              .withColumn("_wanted", F.col("target") * F.col("_blocks") / F.col("source_size"))
+              .withColumn("_slots", F.ceil(F.sum("_wanted").over(everything)))
+              .withColumn("_share", F.col("_wanted") / F.sum("_wanted").over(everything)))
     shards = (shares.withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_slots") - 1) / shard_slots))))
               .withColumn("_size", F.least(F.lit(shard_slots), F.col("_slots") - F.col("shard") * shard_slots))
               .withColumn("_expected", F.col("_size") * F.col("_share"))
@@ -132,12 +142,16 @@ def drawn_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: in
              .groupBy("shard", "rank").agg(F.count("*").alias("_drawn")))
     counts = (shards.join(draws, ["shard", "rank"], "left")
               .withColumn("_count", F.col("_whole") + F.coalesce("_drawn", F.lit(0)))
+              # A source that chance passed over in all shards gets a slot in one of them.
+              .withColumn("_count", F.when(
+                  (F.sum("_count").over(Window.partitionBy("rank")) == 0)
+                  & (F.col("shard") == F.pmod(F.xxhash64("rank", F.lit(seed)), F.floor((F.col("_slots") - 1) / shard_slots) + 1)), 1).otherwise(F.col("_count")))
               .withColumn("_first", F.coalesce(F.sum("_count").over(
                   Window.partitionBy("rank").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
     # Chance may draw a few slots beyond what a source may give at most; those stay empty.
     # A fixed number of partitions: few rows make many slots, which the planner cannot foresee.
     tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = (staged(counts, "mix-counts").repartition(tasks, "rank", "shard").withColumn("_last", F.least(F.col("_first") + F.col("_count"), F.greatest("_most", F.lit(1))) - 1)
+    slots = (staged(counts, "mix-counts").repartition(tasks, "rank", "shard").withColumn("_last", F.least(F.col("_first") + F.col("_count"), 2 * F.col("_blocks")) - 1)
              .where("_last >= _first")
              .withColumn("_slot", F.explode(F.sequence("_first", "_last")))
              .withColumn("pass", F.floor(F.col("_slot") / F.col("_blocks"))))
