@@ -28,6 +28,7 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGNED = ("passw", "secret", "token", "api")
 SENSITIVE = (*ASSIGNED, "auth", "bearer", "credential", "private", "signature", "_key", "-key", "pwd")
 STRING = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+PART = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 REACH, AROUND = 48, 256  # Characters between a sensitive word and a string; characters known on each side.
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -45,6 +46,21 @@ def known_forms(text: str, lower: str) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text around a string, with other copies of the string, or of its long parts, blanked out.
+
+    A string may be quoted again with a name before it (``key=...``), so parts
+    between ``=`` and ``.`` count as well.
+    """
+    value = text[start:end]
+    # Reaches further than needed, so that copies across the border are seen whole.
+    before, after = text[max(0, start - AROUND - len(value)):start], text[end:end + AROUND + len(value)]
+    for part in {value, *PART.findall(value)}:
+        copy = re.compile(rf"(?<![A-Za-z0-9+/_-]){re.escape(part)}(?![A-Za-z0-9+/_-])")
+        before, after = copy.sub(" " * len(part), before), copy.sub(" " * len(part), after)
+    return before[-AROUND:] + " " + after[:AROUND]
+
+
 def near_sensitive_words(text: str, lower: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, str, str]]:
     """Strings with letters and digits shortly after a sensitive word, outside the spans, with the text around them."""
     if not any(word in lower for word in SENSITIVE):
@@ -55,9 +71,9 @@ def near_sensitive_words(text: str, lower: str, spans: list[tuple[str, int, int]
             k += 1
         if any(start < m.end() and end > m.start() for _, start, end in spans[k:k + 3]):
             continue
-        value, before = m[0], text[max(0, m.start() - AROUND):m.start()]
-        if re.search("[0-9]", value) and re.search("[A-Za-z]", value) and any(w in before[-REACH:].lower() for w in SENSITIVE):
-            out.append((m.start(), m.end(), value, before + " " + text[m.end():m.end() + AROUND]))
+        value, before = m[0], text[max(0, m.start() - REACH):m.start()].lower()
+        if re.search("[0-9]", value) and re.search("[A-Za-z]", value) and any(w in before for w in SENSITIVE):
+            out.append((m.start(), m.end(), value, surroundings(text, m.start(), m.end())))
     return out
 
 
