@@ -30,6 +30,7 @@ SENSITIVE = (*ASSIGNED, "auth", "bearer", "credential", "private", "signature",
 STRING = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 PART = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 REACH, AROUND = 48, 256  # Characters between a sensitive word and a string; characters known on each side.
+PIECE, RECALL = 48, 8192  # Most bytes measured at once; bytes of the same string known before them.
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 SCANNED = f"doc_id long, text_hash long, spans {SPANS}, candidates array<struct<start:int,end:int,value:string,around:string>>"
@@ -88,10 +89,20 @@ def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def novelty(value: str, around: str, identifiers: bytes) -> float:
-    """Bytes that ``value`` adds per byte of its own, given what surrounds it and common identifiers."""
-    known = zstandard.ZstdCompressionDict(identifiers + around.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compressor = zstandard.ZstdCompressor(dict_data=known, level=9, write_content_size=False, write_dict_id=False)
-    return (len(compressor.compress(value.encode())) - len(compressor.compress(b""))) / len(value.encode())
+    """Bytes that ``value`` adds per byte of its own, given what surrounds it and common identifiers.
+
+    Long values are measured in pieces, each with the earlier ones known: in one
+    piece, the compressor would also gain from a small alphabet, as that of
+    base32, and long random keys would seem less new than short ones.
+    """
+    data, known, added = value.encode(), identifiers + around.encode(), 0
+    count = -(-len(data) // PIECE)
+    cuts = [len(data) * k // count for k in range(count + 1)]
+    for start, end in zip(cuts, cuts[1:]):
+        earlier = zstandard.ZstdCompressionDict(known + data[max(0, start - RECALL):start], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(dict_data=earlier, level=9, write_content_size=False, write_dict_id=False)
+        added += len(compressor.compress(data[start:end])) - len(compressor.compress(b""))
+    return added / len(data)
 
 
 def common_identifiers(scanned: DataFrame, most: int) -> bytes:
