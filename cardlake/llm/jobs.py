@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.llm import mixing, neighbours, packing, personal, quality, secrets, sharding, similar, tokens, topk
+from cardlake.llm import mixing, neighbours, packing, personal, quality, secrets, sharding, similar, tokens, topk, toxicity
 from cardlake.sources.tables import table_path
 
 
@@ -99,3 +99,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in personal.PATTERNS],
         digest(of_kind(*personal.PATTERNS)).alias("base_sha256"), F.array_join(span_texts(F.col("spans")), ",").alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity score of every document and the places of its toxic words; a fifth is held out from learning."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, spark.read.parquet(table_path(data_dir, "labels")))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), F.col("toxic_score").alias("score"),
+        (F.col("toxic_score") >= toxicity.TOXIC).cast("int").alias("predicted"), "toxic_spans")

@@ -57,7 +57,6 @@ def line_features(texts: list[str]) -> Lines:
     repeats = np.bincount(word_line, same, len(line_end))
     joined = np.bincount(word_line, words.end - words.start > 12, len(line_end))
     doc = np.searchsorted(words.text_end, line_end, "right")
-    doc = np.where(line_end + 1 == words.text_end[np.minimum(doc - 1, len(words.text_end) - 1)], doc - 1, doc)
     # A line repeats if its text has another with the same first and last word and length.
     ends = np.searchsorted(word_line, np.arange(len(line_end)), "right") - 1
     starts = np.searchsorted(word_line, np.arange(len(line_end)))
