@@ -19,6 +19,7 @@ texts early.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -36,6 +37,8 @@ for _letter in b"abcdefghijklmnopqrstuvwxyz":
     LETTERS[_letter] = LETTERS[_letter - 32] = _letter
 for _end in b".!?\n":
     LETTERS[_end] = 0x0A
+# Marks beyond ASCII, such as quotation marks and dashes, in UTF-8.
+NARROW_MARKS, WIDE_MARKS = re.compile(rb"\xC2[\xA0-\xBF]"), re.compile(rb"\xE2[\x80\x81].", re.DOTALL)
 BEGINNINGS = (4, 5, 6, 7, 8)  # Bytes of a word's beginning that count as evidence of their own.
 WEAKEST = 2  # Less evidence than this is none.
 LONGEST = 64  # Longer sentences are tagged in parts of so many words.
@@ -44,8 +47,12 @@ SPANS = "array<struct<start:int,end:int>>"
 
 
 def letter_words(texts: list[str]) -> Words:
-    """The words of texts, as runs of letters in lower case."""
-    return find_words(t.encode("utf-8", "replace").translate(LETTERS).decode() for t in texts)
+    """The words of texts, as runs of letters in lower case; bytes keep their places."""
+    def cleaned(text: str) -> str:
+        data = text.encode("utf-8", "replace").translate(LETTERS)
+        return WIDE_MARKS.sub(b"   ", NARROW_MARKS.sub(b"  ", data)).decode()
+
+    return find_words(map(cleaned, texts))
 
 
 def word_keys(words: Words) -> np.ndarray:
@@ -111,7 +118,7 @@ def suspicious(words: Words, levels: np.ndarray) -> Chains:
 def link_features(levels: np.ndarray, first: np.ndarray) -> np.ndarray:
     """A constant, the word's evidence, whether there is any, and the evidence beside it in the sentence."""
     own = levels / 4
-    before, after = np.concatenate(([0], own[:-1])), np.concatenate((own[1:], [0]))
+    before, after = np.concatenate(([0], own))[:-1], np.concatenate((own, [0]))[1:]
     before[first[:-1]], after[first[1:] - 1] = 0, 0
     return np.column_stack([np.ones(len(own)), own, own > 0, before, after])
 
