@@ -168,13 +168,12 @@ class Model(NamedTuple):
         scores = 1 / (1 + np.exp(-document_features(toxic, text, np.diff(words.first)) @ self.document))
         spans: list[list[dict[str, int]]] = [[] for _ in texts]
         tagged = toxic >= 0.5
-        if tagged.any():
+        for i in np.unique(text[tagged]).tolist():
             # Bytes that continue a character do not count.
-            places = np.concatenate(([0], np.cumsum((words.data & 0xC0) != 0x80)))
-            begins = np.concatenate(([0], words.text_end))
-            for i, word in zip(text[tagged].tolist(), chains.word[tagged].tolist()):
-                base = places[begins[i]]
-                spans[i].append({"start": int(places[words.start[word]] - base), "end": int(places[words.end[word]] - base)})
+            data = np.frombuffer(texts[i].encode("utf-8", "replace"), np.uint8)
+            places = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+            found, begin = chains.word[tagged & (text == i)], words.text_end[i] - len(data) - 1
+            spans[i] = [{"start": a, "end": b} for a, b in zip(places[words.start[found] - begin].tolist(), places[words.end[found] - begin].tolist())]
         return scores, spans
 
 
