@@ -6,17 +6,18 @@ Three layouts are accepted for each document:
   stored as Parquet; this is the layout for large inputs because every file
   splits into many tasks;
 * the original single-object JSON envelope ``{"data": {...}}``, in one or
-  many files, which is unwrapped straight after the read;
+  many files, which is split at its members (see :mod:`cardlake.sources.json_members`);
 * JSON Lines, one object per set or card id, which splits like the tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake import schemas
+from cardlake.sources.json_members import json_members
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -66,29 +67,17 @@ def read_price_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_card_document(spark: SparkSession, path: str) -> DataFrame:
     """The original card JSON envelope (``{"data": {SET: {"cards": [...]}}}``) as one row per set.
 
-    ``set_pos`` is the set's position in the document; with several files it
-    continues across files in path order.  The set map is read as JSON text
-    per set so one malformed set nulls only itself.
+    ``set_pos`` rises in document order, over several files in path order.  A
+    malformed set is left out.
     """
-    envelope = T.StructType([T.StructField("data", T.MapType(T.StringType(), T.StringType()))])
-    raw = (spark.read.schema(envelope).option("multiLine", True).json(path)
-           .withColumn("_file", F.input_file_name()))
-    per_set = raw.select("_file", F.posexplode("data").alias("_pos", "set_code", "_set"))
     set_fields = T.StructType([
         T.StructField("name", T.StringType()),
         T.StructField("type", T.StringType()),
         T.StructField("releaseDate", T.StringType()),
         T.StructField("cards", T.ArrayType(schemas.CARD_FIELDS)),
     ])
-    parsed = per_set.withColumn("_s", F.from_json("_set", set_fields))
-    # Number the files in path order; the list is as long as the file listing,
-    # so ranking it in one task and broadcasting it is bounded by design.
-    files = raw.select("_file").distinct()
-    numbered = files.withColumn("_file_no", F.row_number().over(Window.orderBy("_file")).cast("long"))
-    ordered = parsed.join(F.broadcast(numbered), "_file").withColumn(
-        "set_pos", (F.col("_file_no") - 1) * (1 << 32) + F.col("_pos"))
-    return ordered.select(
-        "set_code", "set_pos",
+    return json_members(spark, path).withColumn("_s", F.from_json("value", set_fields)).select(
+        F.col("key").alias("set_code"), F.col("position").alias("set_pos"),
         F.col("_s.name").alias("set_name"), F.col("_s.type").alias("set_type"),
         F.col("_s.releaseDate").alias("release_date"), F.col("_s.cards").alias("cards"),
     )
@@ -96,12 +85,7 @@ def read_card_document(spark: SparkSession, path: str) -> DataFrame:
 
 def read_price_document(spark: SparkSession, path: str) -> DataFrame:
     """The original price JSON envelope (``{"data": {CARD_ID: {...}}}``) as one row per card id."""
-    envelope = T.StructType([T.StructField("data", T.MapType(T.StringType(), T.StringType()))])
-    raw = spark.read.schema(envelope).option("multiLine", True).json(path)
-    # A whole document is one row in one task; spread the per-card parsing
-    # over the cluster straight after unwrapping it.
-    per_card = raw.select(F.explode("data").alias("card_id", "payload"))
-    return per_card.repartition(spark.sparkContext.defaultParallelism)
+    return json_members(spark, path).select(F.col("key").alias("card_id"), F.col("value").alias("payload"))
 
 
 def stream_path(path: str) -> str:
