@@ -410,9 +410,9 @@ def rolling_7day_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_price_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the feed-derived price table by date, then deletes the expired date partitions."""
+    """Writes the feed-derived price table by date to a folder of its own, then deletes the expired date partitions."""
     from cardlake.streaming import retention
-    path = f"{session.warehouse_root(spark, 'feed_card_price')}/card_price"
+    path = f"{session.warehouse_root(spark, 'feed_card_price')}/{uuid.uuid4().hex}/card_price"
     retention.write_and_expire(spark, _feed(spark, data_dir).card_prices(), path)
     return spark.read.parquet(path).select("card_id", "date", "price", "is_foil_price")
 

@@ -15,49 +15,42 @@ from pyspark.sql import functions as F
 
 
 def quadratic_fit(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
-    """Least-squares ``y = a2*x^2 + a1*x + a0`` per group of ``by``.
+    """Least-squares ``y = a2*x^2 + a1*x + a0`` per group of ``by``, over rows where both are non-null.
 
-    Returns ``by..., n, a2, a1, a0``.  Coefficients are null below three rows
-    or three distinct x values.  The fit is solved in x centered on its group
-    mean (two passes: the mean, then the centered moments), which keeps the
-    normal equations well conditioned.
+    Returns ``by..., n, a2, a1, a0``, where ``n`` counts all rows.  Coefficients are null below three
+    distinct x values.  One pass collects moments around the mean, which merge
+    between tasks and keep the normal equations well conditioned.
     """
     by = list(by)
-    if not by:
-        fitted = quadratic_fit(df.withColumn("_all", F.lit(0)), x, y, ["_all"])
-        return fitted.drop("_all")
-    pts = df.select(*by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    means = pts.groupBy(*by).agg(F.avg("_x").alias("_m"))
-    u = F.col("_x") - F.col("_m")
-    centered = pts.join(means, by, "inner")
-    mom = centered.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("_x").alias("_dx"), F.first("_m").alias("_m"),
-        F.avg(u * u).alias("_s2"), F.avg(u * u * u).alias("_s3"), F.avg(u * u * u * u).alias("_s4"),
-        F.avg("_y").alias("_t0"), F.avg(u * F.col("_y")).alias("_t1"), F.avg(u * u * F.col("_y")).alias("_t2"))
-    s2, s3, m = F.col("_s2"), F.col("_s3"), F.col("_m")
-    s4 = F.col("_s4") - s2 * s2
-    t1 = F.col("_t1")
-    t2 = F.col("_t2") - s2 * F.col("_t0")
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    xx, yy = (F.when(both, F.col(c).cast("double")) for c in (x, y))
+    moments = df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct(xx).alias("_dx"), F.avg(xx).alias("_m"), F.avg(yy).alias("_y"),
+        F.var_pop(xx).alias("_s2"), F.skewness(xx).alias("_skew"), F.kurtosis(xx).alias("_kurt"),
+        F.covar_pop(xx, yy).alias("_xy"), F.covar_pop(xx * xx, yy).alias("_xxy"))
+    m, s2, xy = F.col("_m"), F.col("_s2"), F.col("_xy")
+    # With u = x - m, the curve is a*u^2 + b*u + c.
+    s3 = F.col("_skew") * s2 * F.sqrt(s2)
+    s4 = (F.col("_kurt") + 2) * s2 * s2  # The variance of u^2.
+    uuy = F.col("_xxy") - 2 * m * xy
     det = s2 * s4 - s3 * s3
-    ok = (F.col("n") >= 3) & (F.col("_dx") >= 3) & (det != 0)
-    a = (s2 * t2 - s3 * t1) / det
-    b = (s4 * t1 - s3 * t2) / det
-    c = F.col("_t0") - a * s2
-    return mom.select(
+    ok = (F.col("_dx") >= 3) & (det > 0)
+    a, b = (s2 * uuy - s3 * xy) / det, (s4 * xy - s3 * uuy) / det
+    c = F.col("_y") - a * s2
+    return moments.select(
         *by, F.col("n").cast("long").alias("n"),
-        F.when(ok, a).alias("a2"), F.when(ok, b - 2 * a * m).alias("a1"),
-        F.when(ok, a * m * m - b * m + c).alias("a0"))
+        F.when(ok, a).alias("a2"), F.when(ok, b - 2 * a * m).alias("a1"), F.when(ok, a * m * m - b * m + c).alias("a0"))
 
 
-def linear_fit(df: DataFrame, x: str, y: str) -> DataFrame:
-    """Ordinary least squares ``y = slope*x + intercept`` over rows where both are non-null.
+def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """Ordinary least squares ``y = slope*x + intercept`` per group of ``by``, over rows where both are non-null.
 
-    Returns one row ``n, slope, intercept, r2``; the fit is null below two
-    points or when all x are equal.
+    Returns ``by..., n, slope, intercept, r2``, one row if ``by`` is empty; a fit
+    is null below two points or when all x are equal.
     """
     pts = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     yy, xx = F.col(y).cast("double"), F.col(x).cast("double")
-    return pts.agg(
+    return pts.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"), F.regr_slope(yy, xx).alias("slope"),
         F.regr_intercept(yy, xx).alias("intercept"), F.regr_r2(yy, xx).alias("r2"))
 
@@ -75,15 +68,17 @@ def group_dispersion(df: DataFrame, keys: Sequence[str], value: str, min_rows: i
     return out.where(F.col("rows") >= min_rows)
 
 
-def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Box-plot numbers per group by the midpoint rule.
+def box_stats(df: DataFrame, keys: Sequence[str], value: str, method: str = "midpoint") -> DataFrame:
+    """Box-plot numbers per group.
 
-    For sorted values x1..xn the quantile p sits at position ``n*p + 0.5``,
-    interpolated linearly between neighbours and clamped to x1 and xn.
+    For sorted values x1..xn the quantile p sits at position ``n*p + 0.5``, or
+    at ``(n-1)*p + 1`` if ``method`` is ``linear``, interpolated linearly between
+    neighbours and clamped to x1 and xn.
     Whiskers are the furthest values within 1.5 interquartile ranges of the
     quartiles; ``outliers`` counts rows outside them.  Returns ``keys..., n,
     q1, median, q3, lower_whisker, upper_whisker, outliers``.
     """
+    position = {"midpoint": lambda n, p: n * p + 0.5, "linear": lambda n, p: (n - 1) * p + 1}[method]
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
@@ -96,7 +91,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
     ranks = []
     for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
-        pos = F.col("n") * p + 0.5
+        pos = position(F.col("n"), p)
         lo = F.floor(pos)
         ranks.append(F.struct(F.lit(name).alias("q"), F.lit("lo").alias("side"),
                               clamp_rank(lo).cast("long").alias("r"), (pos - lo).alias("frac")))

@@ -285,12 +285,6 @@ def rolling_mean(prices: DataFrame, days: int = 7) -> DataFrame:
                          F.count(F.lit(1)).over(w).cast("int").alias("days_used"))
 
 
-def retained(prices: DataFrame, days: int = 90) -> DataFrame:
-    """Rows whose date lies within ``days`` days ending at the table's latest date."""
-    latest = prices.select(F.max("date")).scalar()
-    return prices.where(F.col("date") >= F.date_sub(latest, days - 1))
-
-
 def reconcile_prices(doc: DataFrame, feed: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Pairs (card, date) where the document and the feed disagree or only one has a price."""
     d = doc.groupBy("card_id", "date").agg(F.max("price").alias("doc_price"))

@@ -226,8 +226,9 @@ def refresh_warehouse(spark: SparkSession, sets: DataFrame, docs: DataFrame, tar
     run, so published tables are never written to; a rerun with the same
     ``run_id`` (after a stop at any point) yields identical tables.  Only when no rule is broken is a row
     appended to the publish log, which switches readers to the new version in
-    one step; otherwise the old version stays current and
-    :class:`ValidationFailed` is raised after the counts are computed.
+    one step; otherwise the old version stays current, the new tables are deleted and
+    :class:`ValidationFailed` is raised after the counts are computed.  Earlier
+    runs are never deleted here; :func:`superseded_runs` lists them.
     """
     from cardlake.operators import quality
 
@@ -241,8 +242,26 @@ def refresh_warehouse(spark: SparkSession, sets: DataFrame, docs: DataFrame, tar
                                            written.card_price, shared)
     violations = checks.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     report = {**counts, "violations": int(violations)}
+    sinks.delete_folder(spark, f"{run_dir}/_staging")
     if violations:
+        sinks.delete_folder(spark, run_dir)
         raise ValidationFailed(report)
     log = spark.createDataFrame([(version,)], "run_id string").withColumn("published_at", F.current_timestamp())
     log.write.mode("append").parquet(f"{target}/{PUBLISH_LOG}")
     return counts_frame(spark, report)
+
+
+def superseded_runs(spark: SparkSession, target: str, keep: int = 2) -> list[str]:
+    """Folders of runs under ``target`` that storage rules may delete: neither the ``keep`` last published nor newer than those.
+
+    Runs that stopped midway are listed too once ``keep`` later ones are published.
+    """
+    log = spark.read.parquet(f"{target}/{PUBLISH_LOG}").orderBy(F.desc("published_at"), F.desc("run_id")).limit(keep)
+    kept = {row["run_id"]: row["published_at"] for row in log.collect()}
+    if len(kept) < keep:
+        return []
+    runs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/runs")
+    found = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(runs)
+    oldest = min(kept.values()).timestamp() * 1000
+    return sorted(run.getPath().toString() for run in found
+                  if run.getPath().getName() not in kept and run.getModificationTime() < oldest)

@@ -47,6 +47,12 @@ def jdbc_options(url: str | None, user: str | None, password: str | None, **extr
     return {"url": url, "user": user, "password": password, **extra}
 
 
+def delete_folder(spark: SparkSession, path: str) -> bool:
+    """Delete a folder that the caller has just made; False if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _jdbc_writer(df: DataFrame, table: str, target: Mapping[str, str], declare_types: bool):
     writer = df.write.format("jdbc").options(**target).option("dbtable", table).mode("append")
     if declare_types:

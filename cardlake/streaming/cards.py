@@ -27,6 +27,7 @@ def card_upsert(spark: SparkSession, sets_path: str, tables: FeedTables, trigger
         rows = batch.select("name", F.col("_m.card_id").alias("card_id"), F.col("_m.set_code").alias("set_code"),
                             F.col("_m.set_pos").alias("set_pos"), F.col("_m.card_pos").alias("card_pos"))
         V.write_version(rows, tables.table("first_printing"), batch_id)
+        V.compact(spark, tables.table("first_printing"), ["name"], batch_id)
 
     writer = (best.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", tables.checkpoint("first_printing")))
@@ -34,5 +35,5 @@ def card_upsert(spark: SparkSession, sets_path: str, tables: FeedTables, trigger
 
 
 def current_first_printings(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    versions = spark.read.parquet(tables.table("first_printing"))
+    versions = V.read_versions(spark, tables.table("first_printing"))
     return V.latest_per_key(versions, ["name"]).select("name", "card_id", "set_code", "set_pos", "card_pos")

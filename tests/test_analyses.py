@@ -53,6 +53,42 @@ def test_power_creep(warehouse):
     assert got == {"a": (2, 2, 2, 1, 5, "pre-2020"), "b": (3, 3, 2, 0, 5, "post-2020")}
 
 
+def test_power_creep_trend_and_curve(spark):
+    # y = x^2 + 1 before the split; after it there are too few costs for a curve
+    points = [("pre-2020", x, x * x + 1) for x in (0, 1, 2, 4)] + [("post-2020", 1, 3), ("post-2020", 2, 5)]
+    creep = spark.createDataFrame([(f"c{i}", *p) for i, p in enumerate(points)], "card_id string, era string, cmc int, power_points int")
+    trend = A.power_creep_trend(creep)
+    got = {r.era: (r.n, *(v and round(v, 6) for v in (r.a2, r.a1, r.a0))) for r in trend.collect()}
+    assert trend.columns == ["era", "n", "a2", "a1", "a0"]
+    assert got["pre-2020"] == (4, 1.0, 0.0, 1.0) and got["post-2020"] == (2, None, None, None)
+    curve = {(r.era, r.cmc): round(r.fitted, 6) for r in A.power_creep_curve(creep, trend).collect()}
+    assert curve == {("pre-2020", x): x * x + 1.0 for x in (0, 1, 2, 4)}
+
+
+def test_complexity_trend_and_line(spark):
+    creep = spark.createDataFrame([("a", 2000, 10), ("b", 2001, 12), ("c", 2001, 12), ("d", 2003, 16), ("e", None, 99), ("f", 2010, None)],
+                                  "card_id string, year int, txt_len int")
+    trend = A.complexity_trend(creep)
+    row = trend.first()
+    assert (row.n, round(row.slope, 6), round(row.intercept, 4), round(row.r2, 6)) == (4, 2.0, -3990.0, 1.0)
+    assert {r.year: round(r.fitted, 4) for r in A.complexity_trend_line(creep, trend).collect()} == {2000: 10.0, 2001: 12.0, 2003: 16.0}
+
+
+@pytest.mark.parametrize("run, group", [(A.price_box_by_characteristic, "card_class"), (A.price_box_by_era, "print_era")])
+def test_price_boxes(spark, run, group):
+    rows = [("0-2", "x", p) for p in (1, 2, 3, 4, 5, 100)] + [("0-2", "y", 7), ("3-4", "x", 2), ("3-4", "x", 4)]
+    prices = spark.createDataFrame([(b, g, Decimal(p)) for b, g, p in rows], f"cmc_bucket string, {group} string, price decimal(8,2)")
+    got = {(r.cmc_bucket, r[group]): tuple(r)[2:] for r in run(prices).collect()}
+    assert got == {("0-2", "x"): (6, 2.0, 3.5, 5.0, 1.0, 5.0, 1), ("0-2", "y"): (1, 7.0, 7.0, 7.0, 7.0, 7.0, 0),
+                   ("3-4", "x"): (2, 2.0, 3.0, 4.0, 2.0, 4.0, 0)}
+
+
+def test_color_group_daily_price(warehouse):
+    got = {(str(r.date), r.color_amount): (round(r.mean_price, 6), r.cards, r.rows) for r in A.color_group_daily_price(warehouse).collect()}
+    assert got == {("2026-01-01", "Mono-colored"): (2.833333, 3, 3), ("2026-01-01", "2 colors"): (5.0, 1, 1), ("2026-01-02", "Mono-colored"): (2.5, 1, 2),
+                   ("2026-01-03", "Colorless"): (9.0, 1, 1), ("2026-01-04", "Colorless"): (4.0, 1, 1)}
+
+
 def test_complexity_creep(warehouse):
     got = rows(A.complexity_creep(A.card_catalog(warehouse)), "year", "txt_len")
     assert got == {"a": (2019, 6), "b": (2020, None), "c": (2021, 6), "d": (1999, 3), "e": (None, 1), "f": (2000, 0)}

@@ -33,6 +33,29 @@ def test_quadratic_matches_polyfit(spark, pts):
         assert np.allclose([row.a2, row.a1, row.a0], [a2, a1, a0], atol=1e-6)
 
 
+def test_quadratic_needs_one_pass_and_no_centred_input(spark):
+    xs, ys = [2000.0, 2001.0, 2003.0, 2010.0, 2010.0, 2024.0], [1.0, 4.0, 2.0, 8.0, 5.0, 7.0]
+    df = spark.createDataFrame(list(zip(xs, ys)) + [(None, 5.0), (1999.0, None)], "x double, y double")
+    fit = stats.quadratic_fit(df, "x", "y", [])
+    row = fit.first()
+    assert row.n == 8 and np.allclose([row.a2 * x * x + row.a1 * x + row.a0 for x in xs], np.polyval(np.polyfit(np.array(xs) - 2000, ys, 2), np.array(xs) - 2000))
+    plan = fit._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Scan ") == 1
+
+
+def test_linear_fit_by_group(spark):
+    rows = [(g, x, (g + 1) * x + g) for g in (0, 1) for x in range(4)] + [(2, 5, 5)]
+    got = {r.g: (r.n, r.slope, r.intercept) for r in stats.linear_fit(spark.createDataFrame(rows, "g int, x int, y int"), "x", "y", ["g"]).collect()}
+    assert np.allclose(got[0], (4, 1, 0)) and np.allclose(got[1], (4, 2, 1)) and got[2] == (1, None, None)
+
+
+def test_linear_quartiles_equal_numpy(spark):
+    values = {"a": [1.0, 2.0, 3.0, 10.0], "b": [5.0], "c": [2.5, 7.0, 7.0, 7.0, 1.0, 30.0, 4.0]}
+    df = spark.createDataFrame([(k, v) for k, vs in values.items() for v in vs], "g string, v double")
+    for r in stats.box_stats(df, ["g"], "v", method="linear").collect():
+        assert np.allclose([r.q1, r.median, r.q3], np.percentile(values[r.g], [25, 50, 75]))
+
+
 def test_linear_fit(spark):
     xs = [2000, 2001, 2003, 2010, 2010]
     ys = [10, 30, 25, 80, 60]

@@ -4,12 +4,14 @@ import os
 
 from pyspark.sql import functions as F
 
+from cardlake import jobs, session
 from cardlake.operators import cards as C
 from cardlake.operators import ticks as K
 from cardlake.plans import feed as FP
 from cardlake.sources import tables as S
 from cardlake.streaming import cards as SC
 from cardlake.streaming import feed as SF
+from cardlake.streaming import versioned as V
 
 
 def split_files(df, folder, key, parts=3):
@@ -116,3 +118,42 @@ def test_bounded_dedup_with_horizon(spark, data_root, scratch):
         SF.dedup(spark, incoming, tables, dedup_horizon="30 days")
     got = spark.read.parquet(tables.table("ticks_dedup"))
     assert rows(got.select("tick_id")) == rows(K.dedup_ticks(ticks).select("tick_id"))
+
+
+def test_snapshots_spare_readers_the_history(spark, scratch):
+    path, expected = f"{scratch}/table", {}
+    for batch in range(8):
+        rows_ = [(key, batch * 10 + key) for key in range(batch, batch + 3)]
+        expected.update({key: value for key, value in rows_})
+        V.write_version(spark.createDataFrame(rows_, "key long, value long"), path, batch)
+        V.compact(spark, path, ["key"], batch, every=3)
+        if batch == 5:
+            # The snapshot of this batch stops midway; the batch is then replayed.
+            os.remove(f"{path}/{V.SNAPSHOTS}/5/_SUCCESS")
+            assert V.snapshots(spark, path) == [2]
+            assert dict(rows(V.latest_group(V.read_versions(spark, path), ["key"]))) == expected
+            V.write_version(spark.createDataFrame(rows_, "key long, value long"), path, batch)
+            V.compact(spark, path, ["key"], batch, every=3)
+        assert dict(rows(V.latest_group(V.read_versions(spark, path), ["key"]))) == expected
+        assert dict(rows(V.latest_per_key(V.read_versions(spark, path), ["key"]))) == expected
+    assert V.snapshots(spark, path) == [2, 5]
+    # Two versions after the snapshot, and what the snapshot holds: one row per key.
+    assert V.read_versions(spark, path).count() == 2 * 3 + 8
+    before = {key: value for batch in range(5) for key, value in [(key, batch * 10 + key) for key in range(batch, batch + 3)]}
+    assert dict(rows(V.latest_group(V.read_versions(spark, path, upto=4), ["key"]))) == before
+
+
+def test_each_retention_run_has_its_own_table(spark, data_root, scratch):
+    ticks = S.read_price_ticks(spark, os.path.join(data_root, "odd", "price_ticks.parquet"))
+    spark.conf.set(session.WAREHOUSE_CONF, f"{scratch}/warehouse")
+    try:
+        for name, part in (("first", ticks), ("second", ticks.where("quoted_at < '2026-04-20' AND crc32(CAST(card_id AS binary)) % 2 = 0"))):
+            os.makedirs(f"{scratch}/{name}")
+            os.symlink(os.path.join(data_root, "odd", "card_sets.parquet"), f"{scratch}/{name}/card_sets.parquet")
+            part.write.parquet(f"{scratch}/{name}/price_ticks.parquet")
+            got = jobs.card_price_retention(spark, f"{scratch}/{name}")
+            expected = jobs._feed(spark, f"{scratch}/{name}").card_prices().select(got.columns)
+            latest = expected.agg(F.max("date")).first()[0]
+            assert rows(got) == rows(expected.where(F.datediff(F.lit(latest), "date") < 90)) != []
+    finally:
+        spark.conf.unset(session.WAREHOUSE_CONF)

@@ -107,6 +107,26 @@ def test_refresh_is_idempotent_and_keeps_old_tables(spark, scratch):
     assert sorted(map(tuple, W.read_current_warehouse(spark, target).card_price.collect())) == before
 
 
+def test_only_superseded_runs_may_go(spark, scratch):
+    target = f"{scratch}/target"
+    for name in ("First", "Second", "Third"):
+        if name == "Third":
+            # A run that stopped midway left some files behind.
+            os.makedirs(f"{target}/runs/stopped/card")
+        sets, docs = inputs(spark, [("AAAA", 0, [card("a", name)])], [("a", quote("2026-01-01", 1.0))])
+        W.refresh_warehouse(spark, sets, docs, target, name)
+    bad_sets, bad_docs = inputs(spark, [("AAAA", 0, [card("b", "y" * 200)])], [("b", quote("2026-01-01", 2.0))])
+    with pytest.raises(W.ValidationFailed):
+        W.refresh_warehouse(spark, bad_sets, bad_docs, target, "bad")
+    runs = os.listdir(f"{target}/runs")
+    assert sorted(run.split("-")[0] for run in runs) == ["First", "Second", "Third", "stopped"]
+    assert not any(os.path.exists(f"{target}/runs/{run}/_staging") for run in runs)
+    assert [run.rsplit("/", 1)[1].split("-")[0] for run in W.superseded_runs(spark, target)] == ["First"]
+    assert [run.rsplit("/", 1)[1].split("-")[0] for run in W.superseded_runs(spark, target, keep=1)] == ["First", "Second", "stopped"]
+    assert W.superseded_runs(spark, target, keep=4) == []
+    assert [r.name for r in W.read_current_warehouse(spark, target).card.collect()] == ["Third"]
+
+
 def test_refresh_job_never_touches_published_tables(spark, scratch):
     from cardlake import jobs, session
     data = f"{scratch}/data"
