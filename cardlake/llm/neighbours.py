@@ -52,14 +52,18 @@ class Tree(NamedTuple):
             waiting += [(child, rows[near == i], x[near == i]) for i, child in enumerate(node.children) if (near == i).any()]
         return out
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for a query, most promising first."""
-        x, out, order = np.append(query, 0.0), [], 0
+    def visits(self, query: np.ndarray, leaves: int, held: dict[int, int] | None = None, least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves for a query, most promising first; more if they hold fewer than ``least`` vectors.
+
+        ``held`` gives the number of vectors in each leaf.
+        """
+        x, out, order, met = np.append(query, 0.0), [], 0, 0
         queue: list[tuple[float, int, Node | int]] = [(0.0, 0, self.root)]
-        while queue and len(out) < most:
+        while queue and (len(out) < leaves or met < least):
             _, _, node = heapq.heappop(queue)
             if not isinstance(node, Node):
                 out.append(node)
+                met += held.get(node, 0) if held else 0
                 continue
             for distance, child in zip(((node.centres - x) ** 2).sum(1).tolist(), node.children):
                 order += 1
@@ -209,7 +213,7 @@ def near_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
     # Neighbouring leaves share a cell; a cell with too many vectors is cut into parts by hash.
     sizes = index.groupBy("leaf").count().orderBy("leaf").toPandas()
     sizes["cell"] = (sizes["count"].cumsum() - sizes["count"]) // CELL
-    cell_of = dict(zip(sizes["leaf"].tolist(), sizes["cell"].tolist()))
+    cell_of, held_in = (dict(zip(sizes["leaf"].tolist(), sizes[c].tolist())) for c in ("cell", "count"))
     cells = spark.createDataFrame(sizes[["leaf", "cell"]].astype({"leaf": "int32"})).join(
         spark.createDataFrame((sizes.groupby("cell")["count"].sum() // (2 * CELL) + 1).rename("parts").reset_index()), "cell")
 
@@ -218,7 +222,8 @@ def near_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
             rows = []
             for vec_id, vector in zip(batch["vec_id"], batch["vector"]):
                 leaves: dict[int, list[int]] = {}
-                for n in sent.value.visits(np.asarray(vector, float), visits):
+                # One more than k, since a query may meet itself.
+                for n in sent.value.visits(np.asarray(vector, float), visits, held_in, k + 1):
                     if n in cell_of:
                         leaves.setdefault(cell_of[n], []).append(n)
                 rows += [(vec_id, vector, cell, found) for cell, found in leaves.items()]

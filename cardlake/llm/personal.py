@@ -28,8 +28,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = (*PATTERNS, "context")
-# What may be an identifier: a run of these characters with an @ or at least four digits.
-IDENTIFIER = r"(?<![A-Za-z0-9._%+@#/-])(?:(?:[A-Za-z._%+@#/-]*+[0-9]){4}|[A-Za-z0-9._%+-]++@)[A-Za-z0-9._%+@#/-]*+"
+# What may be an identifier: groups of digits with single spaces or brackets between them, seven digits at
+# least, or a run of these characters with an @ or at least four digits.
+IDENTIFIER = (r"(?<![A-Za-z0-9._%+@#/-])(?:(?=[+(]?(?:[0-9][\x20().-]{0,2}){7})[+(]{0,2}[0-9]++(?:[\x20().-]{1,2}[0-9]++)++(?![A-Za-z0-9_%+@#/-]|\.[A-Za-z0-9])"
+              r"|(?:(?:[A-Za-z._%+@#/-]*+[0-9]){4}|[A-Za-z0-9._%+-]++@)[A-Za-z0-9._%+@#/-]*+)")
 BYTE_AT_MOST_255 = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 MARK, NO_MARK = "\u0001", "\u0002"
 

@@ -178,13 +178,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_documents: int = 5000)
     """Learn from at most ``most_documents`` labelled documents, chosen by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels are left out.
+    Where only one kind is known, every document scores like that kind; where none is, like a good one.
     """
     chosen = (labels.where(F.col("quality").isin(0, 1) & ~held_out()).select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").toPandas()
     rows = rows.sort_values(["doc_id", "text"])
     if rows["quality"].nunique() < 2:
-        raise ValueError("learning quality needs labelled documents of both kinds")
+        return Model(np.zeros(3 * FEATURES), 0.0, 0.0, -40.0 if (rows["quality"] == 0).any() else 40.0)
     return fit(rows["text"].tolist(), rows["quality"].tolist())
 
 

@@ -156,7 +156,7 @@ def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
             .otherwise(F.array_append(out, F.struct(s["start"].alias("start"), s["end"].alias("end")))))
         return F.aggregate(F.reverse(merged), text, lambda t, s: F.overlay(t, F.lit(mask), s["start"] + 1, s["end"] - s["start"]))
 
-    joined = docs.join(found, (docs["doc_id"] == found["_doc"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left")
+    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left")
     out = joined.withColumn("text", F.when(F.col("_spans").isNotNull(), masked(F.col("text"), F.col("_spans"))).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))

@@ -67,19 +67,24 @@ def min_keys(found: np.ndarray, starts: np.ndarray, bands: int, minima: int) ->
     return out.view(np.int64)
 
 
+def identities(found: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A hash of every set; 0 for empty ones."""
+    sizes, out = np.diff(first), np.zeros(len(first) - 1, np.uint64)
+    full = np.flatnonzero(sizes)
+    if len(full):
+        out[full] = mixed(np.add.reduceat(mixed(found), first[full]) + sizes[full].astype(np.uint64))
+    return out.view(np.int64)
+
+
 def sketch(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Sizes, identities and MinHash keys of the texts' shingle sets (no keys for empty sets)."""
     found, first = shingles(texts)
     sizes = np.diff(first)
     full = np.flatnonzero(sizes)
-    identity = np.zeros(len(texts), np.uint64)
-    if len(full):
-        starts = first[full]
-        identity[full] = mixed(np.add.reduceat(mixed(found), starts) + sizes[full].astype(np.uint64))
     keyed: list[np.ndarray] = [np.zeros(0, np.int64)] * len(texts)
     for i, row in zip(full.tolist(), min_keys(found, first[full], *LOOSE)):
         keyed[i] = row
-    return sizes, identity.view(np.int64), keyed
+    return sizes, identities(found, first), keyed
 
 
 def sketch_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -95,7 +100,11 @@ def list_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts, ids = batch["text"].tolist(), batch["set_id"].to_numpy()
         for s in in_slices(texts):
             found, first = shingles(texts[s])
-            yield pd.DataFrame({"set_id": ids[s], "shingles": [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])],
+            # Where rows repeat a doc_id, another text than the set's may have come along.
+            right = (identities(found, first) == ids[s]) & (np.diff(first) > 0)
+            found, size = found[np.repeat(right, np.diff(first))], np.diff(first)[right]
+            first = np.concatenate(([0], np.cumsum(size)))
+            yield pd.DataFrame({"set_id": ids[s][right], "shingles": [found[a:b].tobytes() for a, b in zip(first[:-1], first[1:])],
                                 "bands": list(min_keys(found, first[:-1], *STRICT))})
 
 
@@ -238,6 +247,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of every class: that of the smallest ``doc_id``."""
-    kept = similar_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with one document of every class: that of the smallest ``doc_id``.
+
+    Rows that repeat that id all stay, and so do rows without an id.
+    """
+    kept = similar_documents(docs).where("doc_id = component_id OR doc_id IS NULL").select(F.col("doc_id").alias("_kept")).distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")

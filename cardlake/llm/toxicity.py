@@ -229,14 +229,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_documents: int = 2000,
 
     ``labels`` has ``doc_id`` and ``toxic`` (1 toxic, 0 clean); null labels are
     left out.  Texts stay on the executors: only counts of keys and the evidence
-    of suspicious sentences come to the driver.  Raises ``ValueError`` unless
-    both kinds occur.
+    of suspicious sentences come to the driver.  Where only one kind is known,
+    every document scores like that kind; where none is, like a clean one.
     """
     known = labels.where(~held_out()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = [known.where(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_documents) for kind in (0, 1)]
     learned = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-    if learned.select("toxic").distinct().count() < 2:
-        raise ValueError("learning toxicity needs labelled documents of both kinds")
+    kinds = {row["toxic"] for row in learned.select("toxic").distinct().collect()}
+    if len(kinds) < 2:
+        none = np.zeros(0, np.int64)
+        return Model(Evidence(none.astype(np.uint64), none, none, 1.0), Field(np.zeros(5), 0.0), np.array([40.0 if kinds == {1} else -40.0, 0, 0, 0]))
     evidence = count_keys(learned, most_keys)
     rows = learned_chains(learned, evidence)
     rows = rows.sort_values(["toxic", "levels", "words"], ignore_index=True)  # The same order on every run.

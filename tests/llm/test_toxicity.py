@@ -48,10 +48,12 @@ def test_places_of_toxic_words(learned, spark):
     assert toxicity.score_toxicity(spark.createDataFrame([], SCHEMA), model).count() == 0
 
 
-def test_learning_needs_both_kinds(spark):
-    docs = spark.createDataFrame([(1, "a b", "x")], SCHEMA)
-    with pytest.raises(ValueError):
-        toxicity.fit_toxicity(docs, spark.createDataFrame([(1, 0)], "doc_id long, toxic int"))
+@pytest.mark.parametrize("label, good, toxic", [(0, 0, 0), (1, 1, 1), (None, 1, 0)])
+def test_without_both_kinds_all_score_alike(spark, label, good, toxic):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, None, "x")], SCHEMA)
+    labels = spark.createDataFrame([(1, label, label)], "doc_id long, toxic int, quality int")
+    rated = quality.score_quality(toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)), quality.fit_quality(docs, labels))
+    assert [(round(r.toxic_score, 9), round(r.quality_score, 9), r.toxic_spans) for r in rated.collect()] == [(toxic, good, [])] * 2
 
 
 def test_a_word_is_no_evidence_about_its_own_document():

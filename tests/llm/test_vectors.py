@@ -46,6 +46,14 @@ def test_top_products_are_exact(spark, vectors):
     assert [tuple(r) for r in rows] == expected
 
 
+def test_small_clusters_still_give_every_query_its_neighbours(spark):
+    rng = np.random.default_rng(2)
+    tight = np.repeat(10 * rng.normal(size=(200, 12)), 30, axis=0) + 0.01 * rng.normal(size=(6000, 12))
+    df = frame(spark, np.vstack([tight, 100 * rng.normal(size=(30, 12))]), "double")
+    found = neighbours.near_neighbours(df, df.where("vec_id % 20 = 0"), k=20).groupBy("query_id").count()
+    assert [tuple(r) for r in found.groupBy("count").count().collect()] == [(20, 302)]
+
+
 def test_few_or_no_vectors(spark):
     small = frame(spark, np.array([[1, 2], [0, 0], [3, -1]]), "bigint")
     assert [(r.query_id, r.vec_id, r.score) for r in topk.largest_products(small, small.where("vec_id = 0"), k=5).collect()] == [(0, 2, 1), (0, 1, 0)]
