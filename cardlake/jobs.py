@@ -21,6 +21,7 @@ from cardlake.operators import ticks as K
 from cardlake.plans import analyses as A
 from cardlake.plans import feed as FP
 from cardlake.plans import price_studies as PS
+from cardlake.plans import report as R
 from cardlake.plans import warehouse as W
 from cardlake.sources import sinks
 from cardlake.sources import tables as S
@@ -343,6 +344,12 @@ def volatility_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return PS.volatility_drivers(Inputs(spark, data_dir).warehouse(with_prices=True))
 
 
+def question_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers all five questions in one run and writes the data behind every chart to a folder of its own."""
+    folder = f"{session.warehouse_root(spark, 'question_report')}/{uuid.uuid4().hex}"
+    return R.question_report(Inputs(spark, data_dir).warehouse(with_prices=True), folder)
+
+
 # -- quote feed (batch) ---------------------------------------------------------------
 
 def _feed(spark: SparkSession, data_dir: str) -> FP.Feed:
