@@ -28,16 +28,21 @@ WEIGHTS = (3, 1, 2)
 # Runs that a source's documents are cut into for running totals.
 RUNS = 4096
 # Blocks that a source is cut into at least, if it has as many words.
-LEAST_BLOCKS = 32
+LEAST_BLOCKS = 256
 # Rounds of the permutation; each swaps about half of the index pairs.
 ROUNDS = 16
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words of the text (null: 0)."""
-    return docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, written once with a number for every row (``_row``), so that rows which repeat an id or a text stay apart."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "mix-texts")
+
+
+def word_counts(rows: DataFrame) -> DataFrame:
+    """``_row``, ``doc_id``, ``source``, ``size``, the number of words of the text (null: 0), and ``text_hash``."""
+    return rows.select(
+        "_row", F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), F.xxhash64("text").alias("text_hash"))
 
 
 def source_targets(sized: DataFrame, share: float = 1.5, most: float = 2.0, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -96,22 +101,24 @@ def mixed_pieces(sized: DataFrame, targets: DataFrame, block_words: int, shard_s
     """The mix as pieces of documents: one row per slot and document in its block.
 
     Columns: ``shard``, ``rank`` (of the source), ``pass`` (from 0), ``block``,
-    ``doc_id``, ``first`` (words of the document before the piece), ``words``.
+    ``_row``, ``first`` (words of the document before the piece), ``words`` and
+    ``whole`` (whether the piece is the whole document).
     """
     owned = (sized.where("size > 0").withColumn("_null", F.col("source").isNull())
              .withColumn("source", F.coalesce("source", F.lit("")))
              .join(targets.select(F.col("source").isNull().alias("_null"), F.coalesce("source", F.lit("")).alias("source"), "rank",
                                   block_length(block_words).alias("_length")),
                    ["source", "_null"])
-             .select("rank", "_length", "doc_id", "size", F.xxhash64("doc_id", F.lit(seed)).alias("_order"))
+             .select("rank", "_length", "_row", "size", F.xxhash64("doc_id", "text_hash", F.lit(seed)).alias("_order"))
              .withColumn("_run", spread_key(F.col("_order"), RUNS)))
     length = F.col("_length")
     blocks = (
-        running_start(owned, "rank", ["_run"], ["_order", "doc_id"], "size", "_start")
+        running_start(owned, "rank", ["_run"], ["_order", "_row"], "size", "_start")
         .withColumn("block", F.explode(F.sequence(F.floor(F.col("_start") / length), F.floor((F.col("_start") + F.col("size") - 1) / length))))
         .withColumn("_from", F.greatest("_start", F.col("block") * length))
-        .select("rank", "block", "doc_id", (F.col("_from") - F.col("_start")).alias("first"),
-                (F.least(F.col("_start") + F.col("size"), (F.col("block") + 1) * length) - F.col("_from")).alias("words")))
+        .select("rank", "block", "_row", "size", (F.col("_from") - F.col("_start")).alias("first"),
+                (F.least(F.col("_start") + F.col("size"), (F.col("block") + 1) * length) - F.col("_from")).alias("words"))
+        .withColumn("whole", F.col("words") == F.col("size")).drop("size"))
     return blocks.join(drawn_slots(targets, block_words, shard_slots, seed), ["rank", "block"])
 
 
@@ -161,20 +168,36 @@ def drawn_slots(targets: DataFrame, block_words: int, shard_slots: int, seed: in
         permuted(F.col("_slot") % F.col("_blocks"), F.col("_blocks"), F.col("rank"), F.col("pass"), F.lit(seed)).alias("block")), "mix-slots")
 
 
-def mix_plan(docs: DataFrame, block_words: int = 64, shard_slots: int = 1 << 16, seed: int = 17) -> DataFrame:
-    """How much of every document the mix takes.
+def mixed_texts(rows: DataFrame, sized: DataFrame, targets: DataFrame, block_words: int, shard_slots: int, seed: int) -> DataFrame:
+    """``rows`` with the text of one piece each, once for every time the mix takes the piece."""
+    pieces = (mixed_pieces(sized, targets, block_words, shard_slots, seed)
+              .groupBy("_row").agg(F.collect_list(F.struct(
+                  (F.col("first") + 1).cast("int").alias("first"), F.col("words").cast("int").alias("words"), "whole")).alias("_pieces")))
+    spaced = F.regexp_extract_all("text", F.lit(r"(?:^[\x20\x09-\x0D]+)?" + WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    # As an array's only element, the list of words is made once per text, however many pieces are cut from it.
+    words = F.array(F.when(F.exists("_pieces", lambda p: ~p["whole"]), spaced))
+    texts = F.flatten(F.transform(words, lambda w: F.transform("_pieces", lambda p: F.when(p["whole"], F.col("text")).otherwise(
+        F.array_join(F.slice(w, p["first"], p["words"]), "")))))
+    others = [c for c in rows.columns if c != "text"]
+    return rows.join(pieces, "_row").select(*others, F.explode(texts).alias("text"))
+
+
+def mix_plan(docs: DataFrame, block_words: int = 2048, shard_slots: int = 1 << 16, seed: int = 17) -> DataFrame:
+    """How much of every document the mix takes, counted in the texts that the mix is made of.
 
     Columns: ``doc_id``, ``size``, ``source_size``, ``target`` (of the source,
     in words) and ``taken`` (words taken, repeats counted; at most twice the
-    size).  An empty table gives an empty result.
+    size).  There is a row for every row of ``docs``, also where ids are null
+    or repeat.  An empty table gives an empty result.
     """
-    sized = staged(word_counts(docs), "mix-sizes")
+    rows = numbered(docs.select("doc_id", "source", "text"))
+    sized = staged(word_counts(rows), "mix-sizes")
     targets = staged(source_targets(sized), "mix-targets")
-    taken = (mixed_pieces(sized, targets, block_words, shard_slots, seed)
-             .groupBy("doc_id").agg(F.sum("words").alias("taken")))
+    taken = (mixed_texts(rows, sized, targets, block_words, shard_slots, seed)
+             .groupBy("_row").agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("taken")))
     return (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-            .select("doc_id", "size", "source_size", "target")
-            .join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")))
+            .select("_row", "doc_id", "size", "source_size", "target")
+            .join(taken, "_row", "left").drop("_row").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")))
 
 
 def mixed_documents(docs: DataFrame, block_words: int = 2048, shard_slots: int = 1 << 16, seed: int = 17) -> DataFrame:
@@ -183,16 +206,12 @@ def mixed_documents(docs: DataFrame, block_words: int = 2048, shard_slots: int =
     A document that lies within one block stays whole; others are cut at block
     boundaries, between words.  A piece taken twice gives two rows.  ``n_chars``,
     where there is one, is that of the piece.  Pieces of a document keep the
-    white space that follows their words.
+    white space that follows their words.  Rows with null or repeated ids take
+    part like all others; texts without words have nothing to give and go.
     """
-    sized = staged(word_counts(docs), "mix-sizes")
-    targets = staged(source_targets(sized), "mix-targets")
-    pieces = mixed_pieces(sized, targets, block_words, shard_slots, seed).select(
-        F.col("doc_id").alias("_doc"), F.col("first").cast("int").alias("_first"), F.col("words").cast("int").alias("_words"))
-    spaced = F.regexp_extract_all("text", F.lit(r"(?:^[\x20\x09-\x0D]+)?" + WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    whole = (F.col("_first") == 0) & (F.col("_words") == F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)))
-    text = F.when(whole, F.col("text")).otherwise(F.array_join(F.slice(spaced, F.col("_first") + 1, F.col("_words")), ""))
-    out = docs.join(pieces, docs["doc_id"] == pieces["_doc"]).withColumn("text", text)
+    rows = numbered(docs)
+    sized = staged(word_counts(rows), "mix-sizes")
+    out = mixed_texts(rows, sized, staged(source_targets(sized), "mix-targets"), block_words, shard_slots, seed)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
