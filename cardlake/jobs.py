@@ -17,9 +17,12 @@ from cardlake import session
 from cardlake.operators import cards as C
 from cardlake.operators import prices as P
 from cardlake.operators import quality as Q
+from cardlake.operators import stats
 from cardlake.operators import ticks as K
 from cardlake.plans import analyses as A
+from cardlake.plans import buying
 from cardlake.plans import feed as FP
+from cardlake.plans import forecast
 from cardlake.plans import price_studies as PS
 from cardlake.plans import report as R
 from cardlake.plans import warehouse as W
@@ -141,6 +144,11 @@ def reprint_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.reprint_counts(Inputs(spark, data_dir).printings())
 
 
+def printing_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards whose printings disagree on their rules; the warehouse shows only the first printing."""
+    return C.printing_conflicts(Inputs(spark, data_dir).printings())
+
+
 def card_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field listings of every card name in the document (the name list is the document's own)."""
     printings = Inputs(spark, data_dir).printings()
@@ -340,6 +348,21 @@ def characteristic_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return PS.characteristic_prices(priced, PS.card_characteristics(wh.kept, inputs.sets))
 
 
+def characteristic_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each characteristic raises or lowers a card's price when all others are equal."""
+    inputs = Inputs(spark, data_dir)
+    wh = inputs.warehouse(with_prices=True)
+    terms = PS.price_terms(A.price_by_characteristic(wh), wh.kept, inputs.sets, C.reprint_counts(inputs.printings()))
+    return stats.multiple_fit(session.cut_lineage(terms), "log_price", "terms")
+
+
+def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes each card's forecast for the coming week to a folder of its own; returns forecasts of the last known week."""
+    daily = session.cut_lineage(forecast.daily_prices(Inputs(spark, data_dir).warehouse(with_prices=True).card_price))
+    sinks.write_parquet(forecast.coming_forecast(daily), f"{session.warehouse_root(spark, 'price_forecast')}/{uuid.uuid4().hex}")
+    return forecast.tested_forecast(daily)
+
+
 def volatility_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return PS.volatility_drivers(Inputs(spark, data_dir).warehouse(with_prices=True))
 
@@ -392,6 +415,12 @@ def store_currency_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.closes_in_dollars(closes, S.read_currency_rates(spark, S.table_path(data_dir, "currency_rates")))
 
 
+def set_buying_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stores to buy each set's cards from, by the number of stores ordered from."""
+    offers = session.cut_lineage(buying.latest_offers(store_currency_prices(spark, data_dir)))
+    return buying.set_buying_plan(Inputs(spark, data_dir).sets, offers)
+
+
 def buylist_retail_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.buylist_retail_ratio(_feed(spark, data_dir).close())
 

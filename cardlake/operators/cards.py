@@ -123,3 +123,26 @@ def null_empty_profile(df: DataFrame) -> DataFrame:
                              F.count_if(c.isNull()).alias("null_values"),
                              empty.cast("long").alias("empty_values")))
     return df.agg(F.array(*aggs).alias("_p")).select(F.inline("_p"))
+
+
+RULES_FIELDS = ("text", "mana_cost", "cmc", "power", "toughness", "types", "sub_types", "super_types", "colors")
+
+
+def printing_conflicts(printings: DataFrame, fields: Iterable[str] = RULES_FIELDS) -> DataFrame:
+    """Per name and field on which its printings disagree: versions, printings, and how many differ from the first.
+
+    Null is a value of its own; lists are compared without regard to order and
+    repeated elements.  Values are counted before versions are, so a name that holds
+    most rows is reduced in every task.
+    """
+    def value(name: str) -> F.Column:
+        c = F.col(name)
+        return F.to_json(F.array_sort(F.array_distinct(c))) if isinstance(printings.schema[name].dataType, T.ArrayType) else c.cast("string")
+
+    values = F.inline(F.array(*[F.struct(F.lit(name).alias("field"), value(name).alias("value")) for name in fields]))
+    place = F.struct("set_pos", "card_pos", "card_id", "set_code").alias("_place")
+    versions = printings.where(F.col("name").isNotNull()).select("name", place, values).groupBy("name", "field", "value").agg(
+        F.count("*").alias("_rows"), F.min("_place").alias("_first"))
+    return versions.groupBy("name", "field").agg(
+        F.count("*").alias("versions"), F.sum("_rows").alias("printings"),
+        (F.sum("_rows") - F.min_by("_rows", "_first")).alias("differing")).where("versions > 1")

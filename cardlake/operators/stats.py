@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,6 +56,47 @@ def linear_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFra
         F.regr_intercept(yy, xx).alias("intercept"), F.regr_r2(yy, xx).alias("r2"))
 
 
+def multiple_fit(df: DataFrame, y: str, terms: str) -> DataFrame:
+    """Ordinary least squares of ``y`` on an intercept and many terms: ``term, coefficient, std_error, t``.
+
+    ``terms`` is an array of ``term, value`` per row, both not null; a term that a row does not
+    list is 0 there.  Coefficients that the rows do not determine are null, and
+    so are errors without degrees of freedom.  No rows give no rows.  Only sums of
+    products per pair of terms reach the driver, so terms must be few.
+    """
+    listed = F.concat(F.array(F.struct(F.lit("intercept").alias("term"), F.lit(1.0).alias("value"))), F.col(terms))
+    # The null term stands for y, so that one pass gives all sums.
+    factors = F.concat(listed, F.array(F.struct(F.lit(None).cast("string").alias("term"), F.col(y).alias("value"))))
+    products = F.flatten(F.transform(factors, lambda a: F.transform(factors, lambda b: F.struct(
+        a["term"].alias("a"), b["term"].alias("b"), (a["value"] * b["value"]).alias("product")))))
+    sums = {(r["a"], r["b"]): r["total"] for r in df.select(F.inline(products)).groupBy("a", "b").agg(F.sum("product").alias("total")).collect()}
+    names = sorted({a for a, _ in sums if a is not None})
+    schema = "term string, coefficient double, std_error double, t double"
+    if not names:
+        return df.sparkSession.createDataFrame([], schema)
+
+    scale = np.array([np.sqrt(sums[a, a]) or 1.0 for a in names])
+    moments = np.array([[sums.get((a, b), 0.0) for b in names] for a in names]) / np.outer(scale, scale)
+    roots, axes = np.linalg.eigh(moments)
+    firm = roots > 1e-11 * roots[-1]
+    determined = (np.abs(axes[:, ~firm]) < 1e-6).all(axis=1)
+    inverse = (axes[:, firm] / roots[firm]) @ axes[:, firm].T
+    fitted = inverse @ (np.array([sums[a, None] for a in names]) / scale) / scale
+
+    weights = F.create_map(*[F.lit(v) for pair in zip(names, fitted.tolist()) for v in pair])
+    residual = F.aggregate(listed, F.col(y), lambda rest, t: rest - t["value"] * weights[t["term"]])
+    squares = df.agg(F.sum(residual * residual)).first()[0]
+    if squares < 1e-24 * sums[None, None]:
+        squares = 0.0  # Rounding.
+    free = int(sums["intercept", "intercept"]) - int(firm.sum())
+    rows = []
+    for i, name in enumerate(names):
+        coefficient = float(fitted[i]) if determined[i] else None
+        error = float(np.sqrt(squares / free * inverse[i, i]) / scale[i]) if determined[i] and free > 0 else None
+        rows.append((name, coefficient, error, coefficient / error if error else None))
+    return df.sparkSession.createDataFrame(rows, schema)
+
+
 def group_dispersion(df: DataFrame, keys: Sequence[str], value: str, min_rows: int = 1) -> DataFrame:
     """Per group: exact mean (decimal sum over count), sample standard deviation and row count.
 

@@ -121,6 +121,21 @@ def characteristic_prices(priced: DataFrame, traits: DataFrame) -> DataFrame:
         F.avg(F.col("_price").cast("double")).alias("rest_median"))
 
 
+def price_terms(by_characteristic: DataFrame, kept: DataFrame, sets: DataFrame, reprints: DataFrame) -> DataFrame:
+    """``log_price`` and ``terms``, the measured characteristics, of every card with a latest price above 0."""
+    rarity = sets.select("set_pos", F.posexplode("cards.rarity").alias("card_pos", "rarity")).groupBy("set_pos", "card_pos").agg(F.min("rarity").alias("rarity"))
+    cards = (by_characteristic.where("price > 0").select("card_id", "name", "price", "cmc", "card_class")
+             .join(kept.select("card_id", "set_pos", "card_pos", "super_types", "text", F.col("colors").alias("_colors")), "card_id")
+             .join(rarity, ["set_pos", "card_pos"], "left").join(reprints.select("name", "distinct_sets"), "name", "left"))
+    measures = {
+        "cmc": F.col("cmc"), "creature": F.col("card_class") == "Creature", "colors": F.size(F.array_distinct(F.array_compact("_colors"))),
+        "legendary": F.array_contains("super_types", "Legendary"), "keyword_points": X.keyword_points("text"), "printings": F.col("distinct_sets")}
+    terms = [F.struct(F.lit(name).alias("term"), F.coalesce(value.cast("double"), F.lit(0.0)).alias("value")) for name, value in measures.items()]
+    rare = F.struct(F.concat(F.lit("rarity "), "rarity").alias("term"), F.lit(1.0).alias("value"))
+    return cards.select(F.log(F.col("price").cast("double")).alias("log_price"), F.when(
+        F.coalesce("rarity", F.lit("common")) == "common", F.array(*terms)).otherwise(F.array(*terms, rare)).alias("terms"))
+
+
 def _variance(rows: str, total: str, squares: str) -> Column:
     """Sample variance from exact whole-number sums, as the digits of a long division.
 
