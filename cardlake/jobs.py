@@ -19,6 +19,7 @@ from cardlake.operators import prices as P
 from cardlake.operators import quality as Q
 from cardlake.operators import stats
 from cardlake.operators import ticks as K
+from cardlake.plans import alternatives
 from cardlake.plans import analyses as A
 from cardlake.plans import buying
 from cardlake.plans import feed as FP
@@ -356,6 +357,12 @@ def characteristic_price_effects(spark: SparkSession, data_dir: str) -> DataFram
     return stats.multiple_fit(session.cut_lineage(terms), "log_price", "terms")
 
 
+def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three cheaper cards with similar rules text for each card, without further colors."""
+    wh = Inputs(spark, data_dir).warehouse(with_prices=True)
+    return alternatives.cheaper_alternatives(session.cut_lineage(alternatives.card_wordings(A.price_by_characteristic(wh), wh.kept)))
+
+
 def price_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes each card's forecast for the coming week to a folder of its own; returns forecasts of the last known week."""
     daily = session.cut_lineage(forecast.daily_prices(Inputs(spark, data_dir).warehouse(with_prices=True).card_price))
