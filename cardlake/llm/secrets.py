@@ -12,11 +12,11 @@ Positions count code points, the end is exclusive.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.llm.common import staged
@@ -138,6 +138,16 @@ def find_secrets(docs: DataFrame, least_novelty: float = 0.8, identifiers: int =
     return certain.unionByName(scanned.where(F.size("candidates") > 0).mapInPandas(judge, f"doc_id long, text_hash long, spans {SPANS}"))
 
 
+def mask_spans(text: str, spans: Iterable[tuple[int, int]], mask: str) -> str:
+    """``text`` with ``mask`` in place of every span; spans come in order of start, and overlapping ones go as one."""
+    out, at = [], 0
+    for start, end in spans:
+        if start >= at:
+            out += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
 def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret replaced by ``mask``; all rows and columns stay.
 
@@ -147,17 +157,14 @@ def without_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     found = (find_secrets(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
              .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans")))
 
-    def masked(text: Column, spans: Column) -> Column:
-        # From the last span to the first, so that earlier positions stay right; overlapping spans go as one.
-        merged = F.aggregate(spans, F.array().cast("array<struct<start:int,end:int>>"), lambda out, s: F.when(
-            (F.size(out) > 0) & (F.element_at(out, -1)["end"] > s["start"]),
-            F.array_append(F.slice(out, 1, F.size(out) - 1), F.struct(
-                F.element_at(out, -1)["start"].alias("start"), F.greatest(F.element_at(out, -1)["end"], s["end"]).alias("end"))))
-            .otherwise(F.array_append(out, F.struct(s["start"].alias("start"), s["end"].alias("end")))))
-        return F.aggregate(F.reverse(merged), text, lambda t, s: F.overlay(t, F.lit(mask), s["start"] + 1, s["end"] - s["start"]))
+    @F.pandas_udf("string")
+    def masked(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if text is None else mask_spans(text, zip(a, b), mask) for text, a, b in zip(texts, starts, ends)], dtype=object)
 
     joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(docs["text"]) == found["_hash"]), "left")
-    out = joined.withColumn("text", F.when(F.col("_spans").isNotNull(), masked(F.col("text"), F.col("_spans"))).otherwise(F.col("text")))
+    # Texts without secrets are not sent to Python.
+    secret = F.when(F.col("_spans").isNotNull(), F.col("text"))
+    out = joined.withColumn("text", F.coalesce(masked(secret, F.col("_spans.start"), F.col("_spans.end")), F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return out.select(*docs.columns)
