@@ -31,7 +31,7 @@ def card_upsert(spark: SparkSession, sets_path: str, tables: FeedTables, trigger
 
     writer = (best.writeStream.outputMode("update").foreachBatch(handle)
               .option("checkpointLocation", tables.checkpoint("first_printing")))
-    return _run(writer, trigger)
+    return _run(spark, writer, trigger)
 
 
 def current_first_printings(spark: SparkSession, tables: FeedTables) -> DataFrame:

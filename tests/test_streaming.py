@@ -157,3 +157,24 @@ def test_each_retention_run_has_its_own_table(spark, data_root, scratch):
             assert rows(got) == rows(expected.where(F.datediff(F.lit(latest), "date") < 90)) != []
     finally:
         spark.conf.unset(session.WAREHOUSE_CONF)
+
+
+def test_stream_state_lies_on_disk_in_any_session(spark, scratch):
+    incoming, provider = f"{scratch}/incoming", "spark.sql.streaming.stateStore.providerClass"
+    ticks = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "tick_id long, card_id string")
+    ticks.write.parquet(incoming)
+    tables = SF.FeedTables(f"{scratch}/state")
+    before = {key: spark.conf.get(key, None) for key in session.STATE_DEFAULTS}
+    for key in before:
+        spark.conf.unset(key)
+    plain = spark.conf.get(provider)
+    try:
+        SF.dedup(spark, incoming, tables)
+        assert spark.conf.get(provider) == plain
+    finally:
+        for key, value in before.items():
+            if value is not None:
+                spark.conf.set(key, value)
+    with open(f"{tables.checkpoint('ticks_dedup')}/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+    assert rows(spark.read.parquet(tables.table("ticks_dedup")).select("tick_id")) == [(1,), (2,)]
