@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from cardlake import session
 
-SPLIT = ["file", "start"]  # One split of a file, which one task reads.
+BLOCK_BITS = 14
+SPLIT = ["file", "start", "block"]  # Up to 2^BLOCK_BITS pieces of one split of a file, which one task sorts.
 
 
 def _count(text: Column, character: str) -> Column:
@@ -36,7 +37,7 @@ def _pieces(spark: SparkSession, path: str) -> DataFrame:
     found = (spark.read.option("lineSep", "}").text(path)
              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
                      F.col("_metadata.file_size").alias("file_size"), F.monotonically_increasing_id().alias("id"))
-             .withColumns({"bytes": F.octet_length("value") + 1, "quotes": _count(bare, '"'), "outside": _change(bare, False), "inside": _change(bare, True)}))
+             .withColumns({"block": F.shiftright("id", BLOCK_BITS), "bytes": F.octet_length("value") + 1, "quotes": _count(bare, '"'), "outside": _change(bare, False), "inside": _change(bare, True)}))
     folder = session.work_dir(spark, "json-pieces")
     found.write.parquet(folder)
     return spark.read.schema(found.schema).parquet(folder)
@@ -62,11 +63,11 @@ def json_members(spark: SparkSession, path: str, name: str = "data") -> DataFram
         (quoted != (F.col("quotes") % 2 == 1)).alias("odd"),
         F.when(quoted, F.col("inside")).otherwise(F.col("outside")).alias("outside"),
         F.when(quoted, F.col("outside")).otherwise(F.col("inside")).alias("inside"))
-    # One row per split of a file, so these windows stay small.
+    # One row per block, so these windows stay small.
     splits = (pieces.groupBy(*SPLIT).agg(*[F.sum(c).alias(c) for c in ("bytes", "quotes", "outside", "inside")], F.max("file_size").alias("file_size"))
               .withColumn("quoted", _so_far(F.col("quotes"), over_splits) % 2 == 1)
               # Text after a file's last brace has no brace of its own, although it counted one.
-              .withColumn("cut", F.lead("file").over(Window.partitionBy("file").orderBy("start")).isNull()
+              .withColumn("cut", F.lead("file").over(Window.partitionBy("file").orderBy("start", "block")).isNull()
                           & (F.sum("bytes").over(Window.partitionBy("file")) > F.col("file_size")))
               .withColumn("change", F.when(F.col("quoted"), F.col("inside")).otherwise(F.col("outside")) + F.col("cut").cast("long"))
               .select(*SPLIT, "quoted", "cut", _so_far(F.col("change"), over_splits).alias("depth")))

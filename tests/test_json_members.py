@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from cardlake.sources import json_members as pieces
 from cardlake.sources.json_members import json_members
 
 
@@ -53,3 +54,14 @@ def test_a_broken_member_spoils_no_other(spark, scratch):
     with open(path, "w", encoding="utf-8") as file:
         file.write('{"data": {"A": {"x": 1}, "B": {"x": nonsense here}, "C": {"x": 2}}}')
     assert [r.key for r in json_members(spark, path).orderBy("position").collect()] == ["A", "C"]
+
+
+def test_one_split_is_sorted_in_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(pieces, "BLOCK_BITS", 2)
+    data = {f"K{i}": {"v": "}{"[i % 2], "w": [{"x": i}]} for i in range(30)}
+    path = os.path.join(scratch, "doc.json")
+    with open(path, "w", encoding="utf-8") as file:
+        json.dump({"data": data}, file)
+        file.write("\n")
+    assert pieces._pieces(spark, path).groupBy(*pieces.SPLIT).count().agg({"count": "max"}).first()[0] == 4
+    assert {r.key: json.loads(r.value) for r in json_members(spark, path).collect()} == data
