@@ -178,3 +178,26 @@ def test_stream_state_lies_on_disk_in_any_session(spark, scratch):
     with open(f"{tables.checkpoint('ticks_dedup')}/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
     assert rows(spark.read.parquet(tables.table("ticks_dedup")).select("tick_id")) == [(1,), (2,)]
+
+
+def test_a_batch_of_closes_and_counts_writes_only_its_own_share(spark, data_root, scratch):
+    ticks = S.read_price_ticks(spark, os.path.join(data_root, "odd", "price_ticks.parquet"))
+    printings = C.flatten_cards(S.read_card_sets(spark, os.path.join(data_root, "odd", "card_sets.parquet")))
+    incoming, tables = f"{scratch}/incoming", SF.FeedTables(f"{scratch}/shares")
+    for part in split_files(ticks, f"{scratch}/split", "received_at", parts=2):
+        spark.read.parquet(part).write.mode("append").parquet(incoming)
+        SF.dedup(spark, incoming, tables)
+        SF.closes(spark, tables, printings, derive_prices=False)
+        SF.hourly(spark, tables)
+    shares, hours = (V.read_versions(spark, tables.table(name)) for name in ("close_shares", "hourly_shares"))
+    deduped = K.dedup_ticks(ticks)
+    assert shares.agg(F.sum("quotes")).first()[0] == K.usable_rows(deduped).count()
+    assert hours.agg(F.sum("ticks")).first()[0] == deduped.count()
+    assert not any(os.path.exists(f"{tables.checkpoint(name)}/state") for name in ("daily_close", "hourly_cards"))
+
+    closes, report = rows(SF.current_closes(spark, tables, printings)), rows(SF.hourly_report(spark, tables))
+    V.compact(spark, tables.table("close_shares"), K.SERIES_KEYS, 1, every=1, merge=K.merge_close_shares)
+    V.compact(spark, tables.table("hourly_shares"), SF.HOURLY_KEYS, 1, every=1, merge=SF._merge_hourly)
+    assert V.snapshots(spark, tables.table("close_shares")) == V.snapshots(spark, tables.table("hourly_shares")) == [1]
+    assert rows(SF.current_closes(spark, tables, printings)) == closes
+    assert rows(SF.hourly_report(spark, tables)) == report
