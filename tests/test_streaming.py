@@ -201,3 +201,18 @@ def test_a_batch_of_closes_and_counts_writes_only_its_own_share(spark, data_root
     assert V.snapshots(spark, tables.table("close_shares")) == V.snapshots(spark, tables.table("hourly_shares")) == [1]
     assert rows(SF.current_closes(spark, tables, printings)) == closes
     assert rows(SF.hourly_report(spark, tables)) == report
+
+
+def test_copies_are_found_in_the_table_itself(spark, scratch):
+    incoming, tables = f"{scratch}/incoming", SF.FeedTables(f"{scratch}/copies")
+    table, versions = tables.table("ticks_dedup"), []
+    for ids in ([5, 5, 7], [7, 6, 6, 9], [1, 9, 5]):
+        spark.createDataFrame([(i, f"card {i}") for i in ids], "tick_id long, card_id string").write.mode("append").parquet(incoming)
+        SF.dedup(spark, incoming, tables)
+        versions.append(sorted(os.listdir(f"{table}/_batch={len(versions)}")))
+    assert rows(SF.distinct_ticks(spark, tables).select("tick_id", "card_id")) == [(i, f"card {i}") for i in (1, 5, 6, 7, 9)]
+    assert not os.path.exists(f"{tables.checkpoint('ticks_dedup')}/state")
+    # A replayed batch must not rewrite files that later streams have read.
+    forget_last_commit(tables.checkpoint("ticks_dedup"))
+    SF.dedup(spark, incoming, tables)
+    assert sorted(os.listdir(f"{table}/_batch=2")) == versions[2]
