@@ -9,12 +9,12 @@ readers take each quote's newest version.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.functions import columns as X
 from cardlake.operators import prices as P
-from cardlake.session import cut_lineage
 from cardlake.streaming import versioned
 
 QUOTE_KEYS = ("card_id", "channel", "store", "series", "date")
@@ -41,8 +41,10 @@ def store_quotes(docs: DataFrame) -> DataFrame:
     quotes = per_series.select("card_id", "channel", "store", "currency", "series", F.explode("days").alias("day", "quote")).select(
         "card_id", "channel", "store", "series", X.lenient_date("day").alias("date"), "currency",
         X.numeric_text(F.try_variant_get("quote", "$", "string")).alias("price"))
-    return (quotes.where(F.col("date").isNotNull() & F.col("price").isNotNull())
-            .groupBy(*QUOTE_KEYS).agg(F.max("currency").alias("currency"), F.max("price").alias("price")))
+    # A card's store has one currency.  As a key it leaves only numbers to aggregate, which needs no sort.
+    # Filtering afterwards spares reading every price text twice.
+    return (quotes.groupBy(*QUOTE_KEYS, "currency").agg(F.max("price").alias("price"))
+            .where(F.col("date").isNotNull() & F.col("price").isNotNull()))
 
 
 def merge_delivery(spark: SparkSession, docs: DataFrame, archive: str, delivery: int) -> None:
@@ -50,15 +52,20 @@ def merge_delivery(spark: SparkSession, docs: DataFrame, archive: str, delivery:
 
     Only archived quotes within the delivery's dates are read.
     """
-    quotes = cut_lineage(store_quotes(docs))
+    quotes = store_quotes(docs)
     earlier = versioned.read_versions(spark, archive, upto=delivery - 1)
-    if earlier is not None:
+    if earlier is None:
+        versioned.write_version(quotes, archive, delivery)
+        return
+    quotes.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         first, last = quotes.agg(F.min("date"), F.max("date")).first()
         known = versioned.latest_per_key(earlier.where(F.col("date").between(F.lit(first), F.lit(last))), QUOTE_KEYS)
         same = [F.col(f"new.{k}") == F.col(f"known.{k}") for k in (*QUOTE_KEYS, "price")]
         same.append(F.col("new.currency").eqNullSafe(F.col("known.currency")))
-        quotes = quotes.alias("new").join(known.alias("known"), same, "left_anti")
-    versioned.write_version(quotes, archive, delivery)
+        versioned.write_version(quotes.alias("new").join(known.alias("known"), same, "left_anti"), archive, delivery)
+    finally:
+        quotes.unpersist()
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

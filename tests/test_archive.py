@@ -35,3 +35,8 @@ def test_empty_first_delivery(spark, scratch):
     archive.merge_delivery(spark, delivery(spark), f"{scratch}/archive", 0)
     archive.merge_delivery(spark, delivery(spark), f"{scratch}/archive", 1)
     assert state(spark, f"{scratch}/archive") == {}
+
+
+def test_quotes_are_summed_up_without_sorting(spark):
+    plan = archive.store_quotes(delivery(spark, d2026_04_01=1))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
