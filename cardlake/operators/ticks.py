@@ -351,11 +351,17 @@ def rolling_mean(prices: DataFrame, days: int = 7) -> DataFrame:
                          F.count(F.lit(1)).over(w).cast("int").alias("days_used"))
 
 
-def reconcile_prices(doc: DataFrame, feed: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Pairs (card, date) where the document and the feed disagree or only one has a price."""
-    d = doc.groupBy("card_id", "date").agg(F.max("price").alias("doc_price"))
-    f = feed.groupBy("card_id", "date").agg(F.max("price").alias("feed_price"))
-    both = d.join(f, ["card_id", "date"], "full_outer")
+def reconcile_prices(doc: DataFrame, feed: DataFrame, tolerance: float = 0.01, tasks: int | None = None) -> DataFrame:
+    """Pairs (card, date) where the document and the feed disagree or only one has a price.
+
+    Few pairs have several prices, so both sides are dealt out to ``tasks`` first: a search for the
+    highest price in each file split would hold all pairs of the split in memory and drop next to nothing.
+    """
+    keys = ["card_id", "date"]
+    tasks = tasks or tasks_for(max(doc.count(), feed.count()))
+    d = dealt_out(doc.select(*keys, "price"), keys, tasks).groupBy(*keys).agg(F.max("price").alias("doc_price"))
+    f = dealt_out(feed.select(*keys, "price"), keys, tasks).groupBy(*keys).agg(F.max("price").alias("feed_price"))
+    both = d.join(f, keys, "full_outer")
     status = (F.when(F.col("feed_price").isNull(), "doc_only").when(F.col("doc_price").isNull(), "feed_only")
               .when(F.abs(F.col("doc_price") - F.col("feed_price")) > tolerance, "differ").otherwise("match"))
     return both.select("card_id", "date", "doc_price", "feed_price", status.alias("status")).where(
